@@ -106,10 +106,13 @@ def pagerank_edge_weights(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     )
 
 
-def _transitions(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
-    # Parallel edges fold into one weighted pair, computed once per run.
+def _transitions(edges: DataFrame, vertex_ids: DataFrame, partitions: int) -> DataFrame:
+    # Parallel edges fold into one weighted pair, computed once per run and
+    # hash-partitioned by source like the ranks, so the per-step join of
+    # transitions to ranks moves only the ranks.
     weights = pagerank_edge_weights(edges.select("src", "dst"), vertex_ids)
-    return weights.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    folded = weights.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    return folded.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _step(transitions: DataFrame, ranks: DataFrame, vertex_ids: DataFrame, reset: float) -> DataFrame:
@@ -121,6 +124,10 @@ def _step(transitions: DataFrame, ranks: DataFrame, vertex_ids: DataFrame, reset
     )
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pagerank(
     graph: Graph,
     reset_probability: float,
@@ -134,9 +141,10 @@ def pagerank(
     probability); each step sets ``rank(v) = p + (1 - p) * sum(rank(u) * w(u, v))``.
     Returns the graph with ``pagerank`` on vertices and ``weight`` on edges.
     """
-    ids = graph.vertices.select("id").distinct()
+    n = _partitions(graph.edges)
+    ids = graph.vertices.select("id").distinct().repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
     start = reset_probability if initial_rank is None else initial_rank
-    transitions = _transitions(graph.edges, ids).persist(StorageLevel.MEMORY_AND_DISK)
+    transitions = _transitions(graph.edges, ids, n)
     ranks = ids.select("id", F.lit(float(start)).alias("rank"))
     for _ in range(max_iter):
         ranks = _step(transitions, ranks, ids, reset_probability)
@@ -144,37 +152,53 @@ def pagerank(
     return Graph(vertices, pagerank_edge_weights(graph.edges, ids))
 
 
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    # A written table cuts the lineage and carries its real size to the
+    # planner, unlike a chain of estimates that grows with every step.
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _remove(spark, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def pagerank_until_converged(
     graph: Graph,
     reset_probability: float,
+    work_dir: str,
     tolerance: float = 1e-6,
     max_iter: int = 1000,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank iterated to its fixed point: ``(id, pagerank)``.
 
     Stops once the summed absolute change, times (1 - p) / p, falls below
     ``tolerance * p``: the update contracts by (1 - p) in the L1 norm and
     every rank is at least p, so every rank is then within ``tolerance``
-    relative error of the fixed point.  Lineage is cut with a reliable
-    checkpoint every few steps so a lost executor recomputes little.
+    relative error of the fixed point.
+
+    The vertex ids, the transitions and each step's ranks are written as
+    tables under ``work_dir`` (a shared folder): each step plans a short
+    lineage, and a lost executor costs at most one step.  A step's table is
+    removed once the next one is written.
     """
+    spark = graph.edges.sparkSession
     p = reset_probability
-    ids = graph.vertices.select("id").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    transitions = _transitions(graph.edges, ids).persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = ids.select("id", F.lit(float(p)).alias("rank")).checkpoint()
+    n = _partitions(graph.edges)
+    ids = _materialize(graph.vertices.select("id").distinct().repartition(n, "id"), f"{work_dir}/ids")
+    transitions = _materialize(_transitions(graph.edges, ids, n), f"{work_dir}/transitions")
+    ranks = ids.select("id", F.lit(float(p)).alias("rank"))
     previous = None
-    for step in range(1, max_iter + 1):
+    for step in range(max_iter):
         new = _step(transitions, ranks, ids, p)
-        paired = new.join(ranks.withColumnRenamed("rank", "old"), "id")
-        if step % checkpoint_every == 0:
-            paired = paired.checkpoint()
-        else:
-            paired = paired.persist(StorageLevel.MEMORY_AND_DISK)
-        change = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        path = f"{work_dir}/ranks-{step}"
+        paired = _materialize(new.join(ranks.withColumnRenamed("rank", "old"), "id"), path)
         if previous is not None:
-            previous.unpersist()
-        previous = paired
+            _remove(spark, previous)
+        previous = path
+        change = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
         ranks = paired.select("id", "rank")
         if change * (1.0 - p) / p <= tolerance * p:
             break

@@ -1,7 +1,7 @@
 """Approximate statistics in bounded memory.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose state is
-a fixed-size register array per group.  Heavy hitters come from a
+Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), whose
+state is at most 2^lg_k small registers per group.  Heavy hitters come from a
 frequent-items sketch (``approx_top_k``) of fixed capacity; its candidates,
 a set of proven bounded size, are then counted exactly with a broadcast
 semi-join, so the reported counts carry no sketch error.
@@ -14,35 +14,38 @@ from pyspark.sql import functions as F
 
 from triplegraph.operators.graph import top_by
 
-# Relative standard error of the distinct-count sketches; 0.5% keeps
-# estimates well inside a few percent of the exact counts.
-DEFAULT_RSD = 0.005
+# Sketch size: 2^16 registers give a relative standard error near 0.4%, so
+# estimates stay well inside a few percent of the exact counts.
+DEFAULT_LG_K = 16
+
+
+def _estimate(column: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
 
 
 def object_key(uri, value, datatype, lang):
     """One string per distinct object term; blank objects give null."""
-    sep = F.lit("\u0000")
-    literal = F.concat_ws(sep, F.lit("L"), F.coalesce(value, F.lit("")), F.when(value.isNull(), F.lit("n")),
+    literal = F.concat_ws("\u0000", F.lit("L"), F.coalesce(value, F.lit("")), F.when(value.isNull(), F.lit("n")),
                           datatype, F.coalesce(lang, F.lit("")))
     return F.when(uri.isNotNull(), F.concat(F.lit("I"), uri)).when(datatype.isNotNull(), literal)
 
 
-def approx_distinct_counts(triples: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_counts(triples: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct subjects, predicates and IRI objects, in one pass."""
     return triples.agg(
-        F.approx_count_distinct("subject", rsd).cast("double").alias("subjects_est"),
-        F.approx_count_distinct("predicate", rsd).cast("double").alias("predicates_est"),
-        F.approx_count_distinct("uri", rsd).cast("double").alias("objects_est"),
+        _estimate("subject", lg_k).alias("subjects_est"),
+        _estimate("predicate", lg_k).alias("predicates_est"),
+        _estimate("uri", lg_k).alias("objects_est"),
     )
 
 
-def approx_distinct_objects_per_predicate(triples: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_objects_per_predicate(triples: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per predicate, the estimated number of distinct non-blank objects."""
     keyed = triples.select(
         "predicate", object_key(F.col("uri"), F.col("value"), F.col("datatype"), F.col("lang")).alias("o")
     ).where(F.col("o").isNotNull())
     return keyed.groupBy("predicate").agg(
-        F.approx_count_distinct("o", rsd).cast("double").alias("distinct_objects_est")
+        _estimate("o", lg_k).alias("distinct_objects_est")
     )
 
 

@@ -18,6 +18,7 @@ from triplegraph.plans.tables import (
     external_rows,
     external_triples,
 )
+from triplegraph.session import work_path
 from triplegraph.sources import ntriples
 
 # --- the dump itself -------------------------------------------------------
@@ -162,7 +163,8 @@ def pagerank_edge_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank with reset 0.15 run to its fixed point."""
     ids, edges = _dump_graph(spark, tables_dir)
-    return graph.pagerank_until_converged(graph.Graph(ids, edges), 0.15, tolerance=1e-6)
+    work = work_path(spark, "pagerank")
+    return graph.pagerank_until_converged(graph.Graph(ids, edges), 0.15, work, tolerance=1e-6)
 
 
 # --- sketches --------------------------------------------------------------

@@ -18,9 +18,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, driver_memory: str = "16g", **conf: str
+) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
+    builder = builder.config("spark.driver.memory", driver_memory)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
@@ -45,6 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain local path (other paths are returned unchanged)."""
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

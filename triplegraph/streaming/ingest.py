@@ -144,6 +144,7 @@ def document_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     """Uploaded documents arriving as files, read whole, oldest first."""
     return (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(source_dir)
