@@ -20,11 +20,15 @@ _BLANK = r"_:[^\s<\"#]*[^\s<\"#.]"
 _ESCAPE = r"\\(?:[tbnrf\"'\\]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})"
 _LITERAL = r"\"(?:[^\"\\]++|" + _ESCAPE + r")*+\"(?:@[A-Za-z]++(?:-[A-Za-z0-9]++)*+|\^\^" + _IRI + r")?"
 STATEMENT_PATTERN = (
-    r"(?s)^\s*+<([^<>]++)>\s*+<([^<>]++)>\s*+("
+    r"(?s)^\s*+<([^<>\x00]++)>\s*+<([^<>\x00]++)>\s*+("
     + _IRI + "|" + _BLANK + "|" + _LITERAL
     + r")\s*+(?:" + _IRI + "|" + _BLANK + r")?\s*+\.?\s*+(?:#.*)?$"
 )
 
+# Replacement that lays the three groups out separated by NUL, a character
+# that the pattern does not allow in subject or predicate IRIs.
+TERMS_REPLACEMENT = "$1\u0000$2\u0000$3"
+
 # Lines that carry no statement and are skipped silently: empty or white
 # space only, comments, and statements about blank nodes.
 IGNORABLE_PATTERN = r"(?s)^\s*+(?:$|#|_:)"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from triplegraph.functions.terms import (
     IGNORABLE_PATTERN,
     STATEMENT_PATTERN,
+    TERMS_REPLACEMENT,
     object_columns,
 )
 from triplegraph.model import NT_LINES_SCHEMA, OBJECT_COLUMNS, TRIPLE_COLUMNS
@@ -46,26 +47,30 @@ def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _terms(value: Column) -> list[Column]:
-    return [
-        F.regexp_extract(value, STATEMENT_PATTERN, 1).alias("subject"),
-        F.regexp_extract(value, STATEMENT_PATTERN, 2).alias("predicate"),
-        F.regexp_extract(value, STATEMENT_PATTERN, 3).alias("token"),
-    ]
+    # One regular-expression pass lays the three terms out NUL-separated.
+    parts = F.split(F.regexp_replace(value, STATEMENT_PATTERN, TERMS_REPLACEMENT), "\u0000", 3)
+    # get() rather than [] so that a filter the optimizer places first never
+    # fails on a line without statement terms.
+    return [F.get(parts, i).alias(name) for i, name in enumerate(("subject", "predicate", "token"))]
 
 
 def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
-    # Copies share the whole row, so any representative will do.  Plain text
-    # files have no line numbers and no copies, so they skip the shuffle.
-    return df.dropDuplicates(LINE_KEY) if copies else df
+    # Copies of a line are identical rows, so a hash-based distinct removes
+    # them (partially, before the shuffle).  Plain text files have no line
+    # numbers and no copies, so they skip the shuffle.
+    return df.distinct() if copies else df
 
 
 def split_statements(lines: DataFrame, copies: bool = True) -> DataFrame:
     """One row per statement line: file_name, line_no, subject, predicate and
     the object token exactly as written (brackets, quotes, escapes, suffix).
 
+    Copies are removed on the raw lines and only then parsed, so each line is
+    parsed once and parsing runs with the shuffle's full parallelism.
     ``copies=False`` declares that no line was ingested twice (text files)."""
-    parsed = lines.select(*LINE_KEY, *_terms(F.col("value"))).where(F.col("subject") != "")
-    return _one_per_line(parsed, copies)
+    distinct = _one_per_line(lines.select(*LINE_KEY, "value"), copies)
+    value = F.col("value")
+    return distinct.where(value.rlike(STATEMENT_PATTERN)).select(*LINE_KEY, *_terms(value))
 
 
 def classify_objects(statements: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def triples(lines: DataFrame, copies: bool = True) -> DataFrame:
 
 def _status(value: Column) -> Column:
     return (
-        F.when(F.regexp_extract(value, STATEMENT_PATTERN, 1) != "", F.lit("parsed"))
+        F.when(value.rlike(STATEMENT_PATTERN), F.lit("parsed"))
         .when(value.rlike(IGNORABLE_PATTERN), F.lit("ignored"))
         .otherwise(F.lit("bad"))
     )
@@ -99,7 +104,8 @@ def line_status_column() -> Column:
 
 def line_status(lines: DataFrame) -> DataFrame:
     """Every distinct line with ``status``: 'parsed', 'ignored' or 'bad'."""
-    return _one_per_line(lines.withColumn("status", _status(F.col("value"))), copies=True)
+    distinct = _one_per_line(lines.select(*LINE_KEY, "value"), copies=True)
+    return distinct.withColumn("status", _status(F.col("value")))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
