@@ -171,18 +171,21 @@ def pagerank_until_converged(
     work_dir: str,
     tolerance: float = 1e-6,
     max_iter: int = 1000,
+    steps_per_table: int = 5,
 ) -> DataFrame:
     """PageRank iterated to its fixed point: ``(id, pagerank)``.
 
-    Stops once the summed absolute change, times (1 - p) / p, falls below
-    ``tolerance * p``: the update contracts by (1 - p) in the L1 norm and
-    every rank is at least p, so every rank is then within ``tolerance``
-    relative error of the fixed point.
-
-    The vertex ids, the transitions and each step's ranks are written as
-    tables under ``work_dir`` (a shared folder): each step plans a short
-    lineage, and a lost executor costs at most one step.  A step's table is
-    removed once the next one is written.
+    Stops once the summed absolute change of the last step, times
+    (1 - p) / p, falls below ``tolerance * p``: the update contracts by
+    (1 - p) in the L1 norm and every rank is at least p, so every rank is
+    then within ``tolerance`` relative error of the fixed point.
+
+    The vertex ids and the transitions are written once as tables under
+    ``work_dir`` (a shared folder); then ``steps_per_table`` steps run as one
+    plan and their result is written as the next ranks table.  Each plan is
+    short, the planner sees real table sizes, and a lost executor costs at
+    most one block of steps.  A ranks table is removed once the next one is
+    written.
     """
     spark = graph.edges.sparkSession
     p = reset_probability
@@ -190,14 +193,18 @@ def pagerank_until_converged(
     ids = _materialize(graph.vertices.select("id").distinct().repartition(n, "id"), f"{work_dir}/ids")
     transitions = _materialize(_transitions(graph.edges, ids, n), f"{work_dir}/transitions")
     ranks = ids.select("id", F.lit(float(p)).alias("rank"))
-    previous = None
-    for step in range(max_iter):
-        new = _step(transitions, ranks, ids, p)
-        path = f"{work_dir}/ranks-{step}"
-        paired = _materialize(new.join(ranks.withColumnRenamed("rank", "old"), "id"), path)
+    previous, done, block = None, 0, 0
+    while done < max_iter:
+        steps = min(steps_per_table, max_iter - done)
+        last = ranks
+        for _ in range(steps - 1):
+            last = _step(transitions, last, ids, p)
+        new = _step(transitions, last, ids, p)
+        path = f"{work_dir}/ranks-{block}"
+        paired = _materialize(new.join(last.withColumnRenamed("rank", "old"), "id"), path)
         if previous is not None:
             _remove(spark, previous)
-        previous = path
+        previous, done, block = path, done + steps, block + 1
         change = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
         ranks = paired.select("id", "rank")
         if change * (1.0 - p) / p <= tolerance * p:
