@@ -6,11 +6,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from triplegraph.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from triplegraph.session import build_session
+
     checkpoints = tempfile.mkdtemp(prefix="triplegraph-tests-")
     session = build_session(
         "local[4]", 8, driver_memory="8g", **{"spark.checkpoint.dir": checkpoints}

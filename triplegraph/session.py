@@ -48,11 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
-def local_path(path: str) -> str:
-    """A ``file:`` URI as a plain local path (other paths are returned unchanged)."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
