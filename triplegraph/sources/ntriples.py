@@ -5,7 +5,7 @@ Input is a table of lines ``(file_name, line_no, value, ...)``.  A line may have
 been ingested more than once; rows sharing ``(file_name, line_no)`` are copies
 of one line and count once.  Parsing is a projection of native regular
 expressions, done before the de-duplicating shuffle so that the shuffle
-carries only the columns a caller asks for.
+carries only the parsed columns a caller asks for.
 """
 
 from __future__ import annotations
@@ -55,22 +55,29 @@ def _terms(value: Column) -> list[Column]:
 
 
 def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
-    # Copies of a line are identical rows, so a hash-based distinct removes
-    # them (partially, before the shuffle).  Plain text files have no line
-    # numbers and no copies, so they skip the shuffle.
-    return df.distinct() if copies else df
+    # Copies of a line are identical rows, so any one of them may stand for
+    # the line: de-duplicate on the line key only, after parsing.  The
+    # shuffle then carries just the parsed columns that the caller keeps
+    # (column pruning reaches through the aggregate), never the raw line,
+    # and filters on parsed columns stay above it, so the statement pattern
+    # runs once per row.  Plain text files have no line numbers and no
+    # copies, so they skip the shuffle.
+    return df.dropDuplicates(LINE_KEY) if copies else df
+
+
+def _statements(lines: DataFrame) -> DataFrame:
+    value = F.col("value")
+    return lines.where(value.rlike(STATEMENT_PATTERN)).select(*LINE_KEY, *_terms(value))
 
 
 def split_statements(lines: DataFrame, copies: bool = True) -> DataFrame:
     """One row per statement line: file_name, line_no, subject, predicate and
     the object token exactly as written (brackets, quotes, escapes, suffix).
 
-    Copies are removed on the raw lines and only then parsed, so each line is
-    parsed once and parsing runs with the shuffle's full parallelism.
-    ``copies=False`` declares that no line was ingested twice (text files)."""
-    distinct = _one_per_line(lines.select(*LINE_KEY, "value"), copies)
-    value = F.col("value")
-    return distinct.where(value.rlike(STATEMENT_PATTERN)).select(*LINE_KEY, *_terms(value))
+    Lines are split before copies are removed, so the de-duplicating shuffle
+    moves terms, not raw lines.  ``copies=False`` declares that no line was
+    ingested twice (text files)."""
+    return _one_per_line(_statements(lines), copies)
 
 
 def classify_objects(statements: DataFrame) -> DataFrame:
@@ -80,8 +87,12 @@ def classify_objects(statements: DataFrame) -> DataFrame:
 
 
 def read_ntriples(lines: DataFrame, copies: bool = True) -> DataFrame:
-    """Typed triples with their source position, one per line that parses."""
-    return classify_objects(split_statements(lines, copies)).select(*LINE_KEY, *TRIPLE_COLUMNS)
+    """Typed triples with their source position, one per line that parses.
+
+    Objects are typed before copies are removed: a query that needs only
+    IRIs (edges, degrees) shuffles only those."""
+    typed = classify_objects(_statements(lines)).select(*LINE_KEY, *TRIPLE_COLUMNS)
+    return _one_per_line(typed, copies)
 
 
 def triples(lines: DataFrame, copies: bool = True) -> DataFrame:
@@ -104,17 +115,17 @@ def line_status_column() -> Column:
 
 def line_status(lines: DataFrame) -> DataFrame:
     """Every distinct line with ``status``: 'parsed', 'ignored' or 'bad'."""
-    distinct = _one_per_line(lines.select(*LINE_KEY, "value"), copies=True)
-    return distinct.withColumn("status", _status(F.col("value")))
+    statuses = lines.select(*LINE_KEY, "value", _status(F.col("value")).alias("status"))
+    return _one_per_line(statuses, copies=True)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are neither statements nor blank, comment or blank-subject lines."""
-    return (
-        line_status(lines.select(*LINE_KEY, "value"))
-        .where(F.col("status") == "bad")
-        .select(*LINE_KEY, "value")
-    )
+    """Lines that are neither statements nor blank, comment or blank-subject lines.
+
+    Lines are classified before copies are removed, so only bad lines reach
+    the de-duplicating shuffle."""
+    bad = lines.select(*LINE_KEY, "value").where(_status(F.col("value")) == "bad")
+    return _one_per_line(bad, copies=True)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:
