@@ -25,9 +25,10 @@ STATEMENT_PATTERN = (
     + r")\s*+(?:" + _IRI + "|" + _BLANK + r")?\s*+\.?\s*+(?:#.*)?$"
 )
 
-# Replacement that lays the three groups out separated by NUL, a character
-# that the pattern does not allow in subject or predicate IRIs.
-TERMS_REPLACEMENT = "$1\u0000$2\u0000$3"
+# Replacement that lays the three groups out behind and between NUL, a
+# character that the pattern does not allow in subject or predicate IRIs.  The
+# leading NUL marks a line that matched, so one pass both tests and splits.
+TERMS_REPLACEMENT = "\u0000$1\u0000$2\u0000$3"
 
 # Lines that carry no statement and are skipped silently: empty or white
 # space only, comments, and statements about blank nodes.

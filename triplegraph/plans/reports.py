@@ -21,6 +21,10 @@ from triplegraph.plans.tables import (
 from triplegraph.session import work_path
 from triplegraph.sources import ntriples
 
+# Triple columns that edge and subject reports read.
+EDGE_COLUMNS = ("subject", "predicate", "uri")
+SUBJECT_COLUMNS = ("subject",)
+
 # --- the dump itself -------------------------------------------------------
 
 
@@ -41,12 +45,12 @@ def validate_ntriples_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def named_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-blank subjects."""
-    return subjects.named_subjects(dump_triples(spark, tables_dir))
+    return subjects.named_subjects(dump_triples(spark, tables_dir, SUBJECT_COLUMNS))
 
 
 def subject_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct subjects with their identifier join key."""
-    return enrich.subject_local_names(dump_triples(spark, tables_dir))
+    return enrich.subject_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS))
 
 
 def subject_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +80,7 @@ def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per predicate: uses, subjects and object kinds."""
-    return profile.predicate_usage(dump_triples(spark, tables_dir))
+    return profile.predicate_usage(dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype")))
 
 
 def literal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +118,12 @@ def group_subjects_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One edge per IRI-valued triple."""
-    return graph.graph_edges(dump_triples(spark, tables_dir))
+    return graph.graph_edges(dump_triples(spark, tables_dir, EDGE_COLUMNS))
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming edges per target."""
-    return graph.in_degrees(graph.graph_edges(dump_triples(spark, tables_dir)))
+    return graph.in_degrees(graph.graph_edges(dump_triples(spark, tables_dir, EDGE_COLUMNS)))
 
 
 def most_referenced_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +141,7 @@ def entry_most_referenced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dump_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = dump_triples(spark, tables_dir)
+    t = dump_triples(spark, tables_dir, EDGE_COLUMNS)
     return t.select(F.col("subject").alias("id")).distinct(), graph.graph_edges(t)
 
 
@@ -179,7 +183,7 @@ def approx_distinct_objects_per_predicate(spark: SparkSession, tables_dir: str)
 
 
 def approx_top_referenced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_top_referenced(graph.graph_edges(dump_triples(spark, tables_dir)), 20)
+    return sketches.approx_top_referenced(graph.graph_edges(dump_triples(spark, tables_dir, EDGE_COLUMNS)), 20)
 
 
 # --- enrichment ------------------------------------------------------------

@@ -8,9 +8,11 @@ attributed graph).  Every table is read with a fixed schema.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from triplegraph.model import DOCUMENTS_SCHEMA, EXTERNAL_SCHEMA
+from triplegraph.model import DOCUMENTS_SCHEMA, EXTERNAL_SCHEMA, TRIPLE_COLUMNS
 from triplegraph.operators.enrich import classify_values
 from triplegraph.sources.ntriples import read_lines_table, triples
 
@@ -29,9 +31,12 @@ def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines_table(spark, table_path(tables_dir, "nt_lines"))
 
 
-def dump_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The triples of the N-Triples dump, one per distinct parseable line."""
-    return triples(dump_lines(spark, tables_dir))
+def dump_triples(spark: SparkSession, tables_dir: str, columns: Sequence[str] = tuple(TRIPLE_COLUMNS)) -> DataFrame:
+    """The triples of the N-Triples dump, one per distinct parseable line.
+
+    ``columns`` narrows the triple columns read, so the shuffle that removes
+    copied lines carries only those."""
+    return triples(dump_lines(spark, tables_dir), columns=columns)
 
 
 def external_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ carries only the parsed columns a caller asks for.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,37 +48,40 @@ def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _terms(value: Column) -> list[Column]:
-    # One regular-expression pass lays the three terms out NUL-separated.
-    parts = F.split(F.regexp_replace(value, STATEMENT_PATTERN, TERMS_REPLACEMENT), "\u0000", 3)
-    # get() rather than [] so that a filter the optimizer places first never
-    # fails on a line without statement terms.
-    return [F.get(parts, i).alias(name) for i, name in enumerate(("subject", "predicate", "token"))]
-
-
-def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
-    # Copies of a line are identical rows, so any one of them may stand for
-    # the line: de-duplicate on the line key only, after parsing.  The
-    # shuffle then carries just the parsed columns that the caller keeps
-    # (column pruning reaches through the aggregate), never the raw line,
-    # and filters on parsed columns stay above it, so the statement pattern
-    # runs once per row.  Plain text files have no line numbers and no
-    # copies, so they skip the shuffle.
-    return df.dropDuplicates(LINE_KEY) if copies else df
+NUL = "\u0000"
 
 
 def _statements(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, subject, predicate, token)`` per statement line.
+
+    One regular-expression pass per line: the replacement starts with NUL only
+    when the line matched (no line that starts with NUL can match), and the
+    terms follow NUL-separated.  The terms come out of a generator, so no
+    filter on them can be pushed below it and evaluate the pattern again.
+    """
     value = F.col("value")
-    return lines.where(value.rlike(STATEMENT_PATTERN)).select(*LINE_KEY, *_terms(value))
+    marked = F.split(F.regexp_replace(value, STATEMENT_PATTERN, TERMS_REPLACEMENT), NUL, 4)
+    split = lines.select(*LINE_KEY, F.when(~value.startswith(NUL), marked).alias("parts"))
+    parts = F.col("parts")
+    matched = (F.size(parts) == 4) & (F.get(parts, 0) == "")
+    terms = F.struct(*[F.get(parts, i + 1).alias(n) for i, n in enumerate(("subject", "predicate", "token"))])
+    return split.select(*LINE_KEY, F.inline(F.when(matched, F.array(terms)).otherwise(F.array())))
+
+
+def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
+    # Copies of a line are identical rows, so a distinct over the line key and
+    # any columns derived from the line keeps exactly one row per line.  It
+    # runs on parsed columns, after the caller's projection, so the shuffle
+    # moves only what is used; filters on those columns go below it.  Plain
+    # text files have no line numbers and no copies, so they skip it.
+    return df.distinct() if copies else df
 
 
 def split_statements(lines: DataFrame, copies: bool = True) -> DataFrame:
     """One row per statement line: file_name, line_no, subject, predicate and
     the object token exactly as written (brackets, quotes, escapes, suffix).
 
-    Lines are split before copies are removed, so the de-duplicating shuffle
-    moves terms, not raw lines.  ``copies=False`` declares that no line was
-    ingested twice (text files)."""
+    ``copies=False`` declares that no line was ingested twice (text files)."""
     return _one_per_line(_statements(lines), copies)
 
 
@@ -86,18 +91,21 @@ def classify_objects(statements: DataFrame) -> DataFrame:
     return statements.select(*keep, *object_columns(F.col("token")))
 
 
-def read_ntriples(lines: DataFrame, copies: bool = True) -> DataFrame:
+def read_ntriples(
+    lines: DataFrame, copies: bool = True, columns: Sequence[str] = tuple(TRIPLE_COLUMNS)
+) -> DataFrame:
     """Typed triples with their source position, one per line that parses.
 
-    Objects are typed before copies are removed: a query that needs only
-    IRIs (edges, degrees) shuffles only those."""
-    typed = classify_objects(_statements(lines)).select(*LINE_KEY, *TRIPLE_COLUMNS)
+    ``columns`` narrows the triple columns kept; copies are removed after
+    that projection, so a query that needs only IRIs (edges, degrees)
+    shuffles only those."""
+    typed = classify_objects(_statements(lines)).select(*LINE_KEY, *columns)
     return _one_per_line(typed, copies)
 
 
-def triples(lines: DataFrame, copies: bool = True) -> DataFrame:
+def triples(lines: DataFrame, copies: bool = True, columns: Sequence[str] = tuple(TRIPLE_COLUMNS)) -> DataFrame:
     """The bag of triples of a dump, without source positions."""
-    return read_ntriples(lines, copies).select(*TRIPLE_COLUMNS)
+    return read_ntriples(lines, copies, columns).select(*columns)
 
 
 def _status(value: Column) -> Column:
