@@ -142,16 +142,20 @@ def validate_files(lines: DataFrame) -> DataFrame:
     One pass: copies collapse per line (keeping their arrival range), then a
     small per-file aggregate.
     """
+    # Copies share their status; a numeric code keeps the per-line
+    # aggregate a hash aggregate with fixed-width buffers.
+    value = F.col("value")
+    code = F.when(value.rlike(STATEMENT_PATTERN), 2).when(value.rlike(IGNORABLE_PATTERN), 1).otherwise(0)
     per_line = lines.groupBy(*LINE_KEY).agg(
-        F.first(_status(F.col("value"))).alias("status"),
+        F.max(code).alias("status"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
     return per_line.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
-        F.count_if(F.col("status") == "parsed").alias("n_parsed"),
-        F.count_if(F.col("status") == "ignored").alias("n_ignored"),
-        F.count_if(F.col("status") == "bad").alias("n_bad"),
+        F.count_if(F.col("status") == 2).alias("n_parsed"),
+        F.count_if(F.col("status") == 1).alias("n_ignored"),
+        F.count_if(F.col("status") == 0).alias("n_bad"),
         F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"),
     )
