@@ -21,7 +21,8 @@ from triplegraph.plans.tables import (
 from triplegraph.session import work_path
 from triplegraph.sources import ntriples
 
-# Triple columns that edge and subject reports read.
+# Triple columns that edge and subject reports read.  A report reads only
+# the columns it uses, so removing copied dump lines shuffles only those.
 EDGE_COLUMNS = ("subject", "predicate", "uri")
 SUBJECT_COLUMNS = ("subject",)
 
@@ -55,12 +56,12 @@ def subject_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subject_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One type IRI (the smallest) or null per subject."""
-    return schema.subject_types(dump_triples(spark, tables_dir))
+    return schema.subject_types(dump_triples(spark, tables_dir, EDGE_COLUMNS))
 
 
 def property_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (subject, property): whether any value is a literal."""
-    return schema.property_kinds(dump_triples(spark, tables_dir))
+    return schema.property_kinds(dump_triples(spark, tables_dir, ("subject", "predicate", "datatype")))
 
 
 def subject_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,12 +71,12 @@ def subject_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (type, property): whether subjects of the type hold literals under it."""
-    return schema.extract_schema(dump_triples(spark, tables_dir))
+    return schema.extract_schema(dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype")))
 
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects per inferred type, untyped included."""
-    return schema.type_counts(dump_triples(spark, tables_dir))
+    return schema.type_counts(dump_triples(spark, tables_dir, EDGE_COLUMNS))
 
 
 def predicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def predicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def literal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Literals per predicate, language and datatype."""
-    return profile.literal_profile(dump_triples(spark, tables_dir))
+    return profile.literal_profile(dump_triples(spark, tables_dir, ("predicate", "value", "datatype", "lang")))
 
 
 def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,17 +96,17 @@ def duplicate_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def largest_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 subjects by statements."""
-    return profile.largest_subjects(dump_triples(spark, tables_dir), 20)
+    return profile.largest_subjects(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), 20)
 
 
 def local_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property names shared by predicates of different namespaces."""
-    return profile.local_name_collisions(dump_triples(spark, tables_dir))
+    return profile.local_name_collisions(dump_triples(spark, tables_dir, ("predicate",)))
 
 
 def shared_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local names carried by several subjects."""
-    return profile.shared_local_names(dump_triples(spark, tables_dir))
+    return profile.shared_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS))
 
 
 def group_subjects_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,7 +176,7 @@ def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_counts(dump_triples(spark, tables_dir))
+    return sketches.approx_distinct_counts(dump_triples(spark, tables_dir, EDGE_COLUMNS))
 
 
 def approx_distinct_objects_per_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,12 +202,12 @@ def literal_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (external_subject, subject) identifier matches."""
-    return enrich.match_entities(dump_triples(spark, tables_dir), external_triples(spark, tables_dir))
+    return enrich.match_entities(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_triples(spark, tables_dir))
 
 
 def enrich_by_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The triples identifier enrichment adds."""
-    return enrich.enrich_by_identifier(dump_triples(spark, tables_dir), external_triples(spark, tables_dir))
+    return enrich.enrich_by_identifier(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_triples(spark, tables_dir))
 
 
 def apply_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,7 +218,7 @@ def apply_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.enrichment_coverage(dump_triples(spark, tables_dir), external_triples(spark, tables_dir))
+    return enrich.enrichment_coverage(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_triples(spark, tables_dir))
 
 
 def ambiguous_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def ambiguous_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.unmatched_identifiers(
-        dump_triples(spark, tables_dir), external_rows(spark, tables_dir), IDENTIFIER_PROPERTY
+        dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_rows(spark, tables_dir), IDENTIFIER_PROPERTY
     )
 
 
