@@ -15,11 +15,16 @@ from triplegraph.operators.subjects import with_property
 
 
 def subject_types(triples: DataFrame) -> DataFrame:
-    """Each subject with its smallest rdf:type IRI (matched by local name), or null."""
+    """Each subject with its smallest rdf:type IRI (matched by local name), or null.
+
+    A minimum over strings needs a sort-based aggregate, so the statements
+    first collapse, by a hash-based distinct, to one row per subject and type
+    (non-type statements to one null row per subject); only those few rows
+    are then sorted for the minimum.
+    """
     is_type = (F.col("property") == TYPE_PROPERTY) & F.col("uri").isNotNull()
-    return with_property(triples).groupBy("subject").agg(
-        F.min(F.when(is_type, F.col("uri"))).alias("type")
-    )
+    candidates = with_property(triples).select("subject", F.when(is_type, F.col("uri")).alias("type")).distinct()
+    return candidates.groupBy("subject").agg(F.min("type").alias("type"))
 
 
 def property_kinds(triples: DataFrame) -> DataFrame:
