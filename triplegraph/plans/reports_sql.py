@@ -158,6 +158,39 @@ SELECT namespace, count(*) AS n_subjects,
        (SELECT count(*) FROM n JOIN ns ns3 USING (subject) WHERE ns3.namespace = ns.namespace) AS n_new_triples
 FROM ns GROUP BY namespace"""
 
+UNMATCHED_IDENTIFIERS_SQL = f"""WITH {_TRIPLES},
+names AS (SELECT DISTINCT split_part(subject, '/', -1) AS local_name FROM t),
+folded AS (SELECT DISTINCT lower(local_name) AS folded FROM names),
+ids AS (
+  SELECT DISTINCT item, value FROM ext_triples
+  WHERE property = 'http://ext.example.org/prop/P1' AND item IS NOT NULL AND value IS NOT NULL
+    AND NOT starts_with(value, 'http'))
+SELECT ids.item, ids.value, folded.folded IS NOT NULL AS near_match
+FROM ids LEFT JOIN folded ON folded.folded = lower(regexp_replace(ids.value, '^\\s+|\\s+$', '', 'g'))
+WHERE ids.value NOT IN (SELECT local_name FROM names)"""
+
+# Per vertex of the enriched graph: its statements, its IRI-valued
+# statements (out-degree) and the edges that point at it.
+BUILD_GRAPH_SQL = f"""WITH {_TRIPLES}, {_EXTERNAL}, {_MATCHES},
+a AS (
+  SELECT subject, uri FROM t
+  UNION ALL
+  SELECT m.subject, x.uri FROM x JOIN m ON x.subject = m.external_subject),
+v AS (SELECT subject AS id, count(*) AS n_statements, count(uri) AS out_degree FROM a GROUP BY subject),
+i AS (SELECT uri AS id, count(*) AS in_degree FROM a WHERE uri IS NOT NULL GROUP BY uri)
+SELECT v.id, v.n_statements, v.out_degree, coalesce(i.in_degree, 0) AS in_degree
+FROM v LEFT JOIN i USING (id)"""
+
+# Per vertex document: distinct property keys and objects over all keys.
+EXPORT_VERTEX_DOCUMENTS_SQL = f"""WITH {_TRIPLES}
+SELECT subject AS id, CAST(count(DISTINCT property) AS INTEGER) AS n_properties, count(*) AS n_values
+FROM t GROUP BY subject"""
+
+STORE_GRAPH_SQL = f"""WITH {_TRIPLES}
+SELECT 'vertices' AS table_name, count(DISTINCT subject) AS row_count FROM t
+UNION ALL
+SELECT 'edges' AS table_name, count(*) AS row_count FROM t WHERE uri IS NOT NULL"""
+
 # --- member graph ----------------------------------------------------------
 
 MEMBER_IN_DEGREES_SQL = "SELECT dst AS id, count(*) AS in_degree FROM member_links GROUP BY dst"
@@ -190,3 +223,10 @@ PAGERANK_EDGE_WEIGHTS_SQL = f"""WITH {_TRIPLES},
 v AS (SELECT DISTINCT subject AS id FROM t),
 e AS (SELECT subject AS src, uri AS dst, predicate AS entity FROM t WHERE uri IN (SELECT id FROM v))
 SELECT src, dst, entity, 1.0 / count(*) OVER (PARTITION BY src) AS weight FROM e"""
+
+MEMBER_GRAPH_REPORT_SQL = MEMBER_PAGERANK_SQL.replace(
+    "SELECT id, rank AS pagerank FROM r2",
+    """, ins AS (SELECT dst AS id, count(*) AS in_degree FROM member_links GROUP BY dst)
+SELECT members.id, members.name, members.age, coalesce(ins.in_degree, 0) AS in_degree, r2.rank AS pagerank
+FROM members JOIN r2 USING (id) LEFT JOIN ins USING (id)""",
+)
