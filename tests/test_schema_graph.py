@@ -96,3 +96,21 @@ def test_pagerank_converges_to_the_fixed_point(spark, tmp_path):
     b = (p + k * a + k * p) / (1 - k * k)
     c = p + k * b
     assert got == pytest.approx({"a": a, "b": b, "c": c}, rel=1e-6)
+
+
+def test_salting_hub_sources_changes_no_rank(spark, data_dir, tmp_path):
+    from triplegraph.plans.tables import dump_triples
+
+    t = dump_triples(spark, f"{data_dir}/sf0.01", ("subject", "predicate", "uri"))
+    g = graph.Graph(t.select(F.col("subject").alias("id")).distinct(), graph.graph_edges(t))
+    # hub_edges=1 salts every source with more than one target.
+    plain = graph.pagerank(g, 0.01, 3).vertices.select("id", F.col("pagerank").alias("plain"))
+    salted = graph.pagerank(g, 0.01, 3, hub_edges=1).vertices.select("id", F.col("pagerank").alias("salted"))
+    both = plain.join(salted, "id", "full")
+    assert both.count() == plain.count()
+    assert both.where(~(F.abs(F.col("plain") - F.col("salted")) <= 1e-12)).count() == 0
+    converged = graph.pagerank_until_converged(g, 0.15, str(tmp_path / "pr"), 1e-6, hub_edges=2)
+    reference = graph.pagerank_until_converged(g, 0.15, str(tmp_path / "pr-plain"), 1e-6)
+    diff = converged.join(reference.withColumnRenamed("pagerank", "other"), "id")
+    assert diff.count() == reference.count()
+    assert diff.where(F.abs(F.col("pagerank") - F.col("other")) > 1e-6 * F.col("other")).count() == 0

@@ -4,7 +4,8 @@ A graph is two DataFrames, vertices with an ``id`` column and edges with
 ``src`` and ``dst``.  Degrees are partial aggregates, so hot targets are summed
 map-side.  PageRank iterates on ids alone: the edge weights are computed once
 and cached, and each step is one join of the edges to the current ranks plus
-one aggregate; adaptive execution splits a hub source's partition in that join.
+one aggregate.  A hub source's edges are salted over several join keys and
+only its rank row is copied to each, so no task holds a hub's whole fan-out.
 """
 
 from __future__ import annotations
@@ -106,17 +107,43 @@ def pagerank_edge_weights(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     )
 
 
-def _transitions(edges: DataFrame, vertex_ids: DataFrame, partitions: int) -> DataFrame:
-    # Parallel edges fold into one weighted pair, computed once per run and
-    # hash-partitioned by source like the ranks, so the per-step join of
-    # transitions to ranks moves only the ranks.
+# Folded edges per source vertex before its edges are spread over several
+# join keys, so that no task of a PageRank step holds a hub's whole fan-out.
+DEFAULT_HUB_EDGES = 1_000_000
+
+
+def _transitions(
+    edges: DataFrame, vertex_ids: DataFrame, partitions: int, hub_edges: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(transitions(src, salt, dst, weight), fanout(src, n_salts))``.
+
+    Parallel edges fold into one weighted pair, computed once per run and
+    hash-partitioned by (src, salt) like the salted ranks, so the per-step
+    join moves only the ranks.  A source with more than ``hub_edges`` pairs
+    spreads them over ``n_salts`` keys by a hash of the target; ``fanout``
+    lists only those hubs, at most pairs / hub_edges rows.
+    """
     weights = pagerank_edge_weights(edges.select("src", "dst"), vertex_ids)
     folded = weights.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    return folded.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    fanout = (
+        folded.groupBy("src")
+        .agg(F.count("*").alias("n"))
+        .where(F.col("n") > hub_edges)
+        .select("src", F.ceil(F.col("n") / hub_edges).cast("int").alias("n_salts"))
+    )
+    salt = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("n_salts")), F.lit(0)).cast("int")
+    salted = folded.join(fanout, "src", "left").select("src", salt.alias("salt"), "dst", "weight")
+    return salted.repartition(partitions, "src", "salt"), fanout
 
 
-def _step(transitions: DataFrame, ranks: DataFrame, vertex_ids: DataFrame, reset: float) -> DataFrame:
-    sent = transitions.join(ranks.withColumnRenamed("id", "src"), "src").groupBy("dst").agg(
+def _step(transitions: DataFrame, fanout: DataFrame, ranks: DataFrame, vertex_ids: DataFrame, reset: float) -> DataFrame:
+    # Every rank row meets each salt of its source: one copy for most
+    # vertices, n_salts copies for the few hubs.
+    salts = F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)
+    salted = ranks.withColumnRenamed("id", "src").join(fanout, "src", "left").select(
+        "src", F.explode(salts).alias("salt"), "rank"
+    )
+    sent = transitions.join(salted, ["src", "salt"]).groupBy("dst").agg(
         F.sum(F.col("rank") * F.col("weight")).alias("received")
     )
     return vertex_ids.join(sent.withColumnRenamed("dst", "id"), "id", "left").select(
@@ -133,6 +160,7 @@ def pagerank(
     reset_probability: float,
     max_iter: int,
     initial_rank: float | None = None,
+    hub_edges: int = DEFAULT_HUB_EDGES,
 ) -> Graph:
     """Fixed-iteration, unnormalised PageRank.
 
@@ -144,10 +172,12 @@ def pagerank(
     n = _partitions(graph.edges)
     ids = graph.vertices.select("id").distinct().repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
     start = reset_probability if initial_rank is None else initial_rank
-    transitions = _transitions(graph.edges, ids, n)
+    transitions, fanout = _transitions(graph.edges, ids, n, hub_edges)
+    transitions = transitions.persist(StorageLevel.MEMORY_AND_DISK)
+    fanout = fanout.persist(StorageLevel.MEMORY_AND_DISK)
     ranks = ids.select("id", F.lit(float(start)).alias("rank"))
     for _ in range(max_iter):
-        ranks = _step(transitions, ranks, ids, reset_probability)
+        ranks = _step(transitions, fanout, ranks, ids, reset_probability)
     vertices = graph.vertices.join(ranks.withColumnRenamed("rank", "pagerank"), "id", "left")
     return Graph(vertices, pagerank_edge_weights(graph.edges, ids))
 
@@ -172,6 +202,7 @@ def pagerank_until_converged(
     tolerance: float = 1e-6,
     max_iter: int = 1000,
     steps_per_table: int = 5,
+    hub_edges: int = DEFAULT_HUB_EDGES,
 ) -> DataFrame:
     """PageRank iterated to its fixed point: ``(id, pagerank)``.
 
@@ -180,7 +211,7 @@ def pagerank_until_converged(
     (1 - p) in the L1 norm and every rank is at least p, so every rank is
     then within ``tolerance`` relative error of the fixed point.
 
-    The vertex ids and the transitions are written once as tables under
+    The vertex ids, the transitions and the hub fan-out are written once as tables under
     ``work_dir`` (a shared folder); then ``steps_per_table`` steps run as one
     plan and their result is written as the next ranks table.  Each plan is
     short, the planner sees real table sizes, and a lost executor costs at
@@ -191,15 +222,17 @@ def pagerank_until_converged(
     p = reset_probability
     n = _partitions(graph.edges)
     ids = _materialize(graph.vertices.select("id").distinct().repartition(n, "id"), f"{work_dir}/ids")
-    transitions = _materialize(_transitions(graph.edges, ids, n), f"{work_dir}/transitions")
+    transitions, fanout = _transitions(graph.edges, ids, n, hub_edges)
+    transitions = _materialize(transitions, f"{work_dir}/transitions")
+    fanout = _materialize(fanout, f"{work_dir}/fanout")
     ranks = ids.select("id", F.lit(float(p)).alias("rank"))
     previous, done, block = None, 0, 0
     while done < max_iter:
         steps = min(steps_per_table, max_iter - done)
         last = ranks
         for _ in range(steps - 1):
-            last = _step(transitions, last, ids, p)
-        new = _step(transitions, last, ids, p)
+            last = _step(transitions, fanout, last, ids, p)
+        new = _step(transitions, fanout, last, ids, p)
         path = f"{work_dir}/ranks-{block}"
         paired = _materialize(new.join(last.withColumnRenamed("rank", "old"), "id"), path)
         if previous is not None:
