@@ -103,7 +103,7 @@ def test_salting_hub_sources_changes_no_rank(spark, data_dir, tmp_path):
 
     t = dump_triples(spark, f"{data_dir}/sf0.01", ("subject", "predicate", "uri"))
     g = graph.Graph(t.select(F.col("subject").alias("id")).distinct(), graph.graph_edges(t))
-    # hub_edges=1 salts every source with more than one target.
+    # hub_edges=1 salts every source with more than one edge.
     plain = graph.pagerank(g, 0.01, 3).vertices.select("id", F.col("pagerank").alias("plain"))
     salted = graph.pagerank(g, 0.01, 3, hub_edges=1).vertices.select("id", F.col("pagerank").alias("salted"))
     both = plain.join(salted, "id", "full")

@@ -98,42 +98,47 @@ def vertex_edges(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     )
 
 
-def pagerank_edge_weights(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
-    """Edges between vertices with ``weight = 1 / out-degree`` of the source."""
+def _weighted_edges(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     inside = vertex_edges(edges, vertex_ids)
     degree = inside.groupBy("src").agg(F.count("*").alias("out_degree"))
-    return inside.join(degree, "src").select(
-        *[c for c in inside.columns], (F.lit(1.0) / F.col("out_degree")).alias("weight")
-    )
+    return inside.join(degree, "src").withColumn("weight", F.lit(1.0) / F.col("out_degree"))
 
 
-# Folded edges per source vertex before its edges are spread over several
-# join keys, so that no task of a PageRank step holds a hub's whole fan-out.
+def pagerank_edge_weights(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
+    """Edges between vertices with ``weight = 1 / out-degree`` of the source."""
+    return _weighted_edges(edges, vertex_ids).select(*edges.columns, "weight")
+
+
+# Edges per source vertex before its edges are spread over several join
+# keys, so that no task of a PageRank step holds a hub's whole fan-out.
 DEFAULT_HUB_EDGES = 1_000_000
 
 
-def _transitions(
-    edges: DataFrame, vertex_ids: DataFrame, partitions: int, hub_edges: int
-) -> tuple[DataFrame, DataFrame]:
-    """``(transitions(src, salt, dst, weight), fanout(src, n_salts))``.
+def _transitions(edges: DataFrame, vertex_ids: DataFrame, partitions: int, hub_edges: int) -> DataFrame:
+    """``(src, salt, dst, weight, n_salts)``: folded, salted edge weights.
 
     Parallel edges fold into one weighted pair, computed once per run and
     hash-partitioned by (src, salt) like the salted ranks, so the per-step
-    join moves only the ranks.  A source with more than ``hub_edges`` pairs
-    spreads them over ``n_salts`` keys by a hash of the target; ``fanout``
-    lists only those hubs, at most pairs / hub_edges rows.
+    join moves only the ranks.  A source with more than ``hub_edges`` edges
+    spreads its pairs over ``n_salts`` keys by a hash of the target.
     """
-    weights = pagerank_edge_weights(edges.select("src", "dst"), vertex_ids)
-    folded = weights.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    fanout = (
-        folded.groupBy("src")
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") > hub_edges)
-        .select("src", F.ceil(F.col("n") / hub_edges).cast("int").alias("n_salts"))
+    weighted = _weighted_edges(edges.select("src", "dst"), vertex_ids)
+    folded = weighted.groupBy("src", "dst").agg(
+        F.sum("weight").alias("weight"), F.max("out_degree").alias("out_degree")
     )
-    salt = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("n_salts")), F.lit(0)).cast("int")
-    salted = folded.join(fanout, "src", "left").select("src", salt.alias("salt"), "dst", "weight")
-    return salted.repartition(partitions, "src", "salt"), fanout
+    n_salts = F.ceil(F.col("out_degree") / F.lit(hub_edges)).cast("int")
+    return folded.select(
+        "src",
+        F.pmod(F.xxhash64("dst"), n_salts).cast("int").alias("salt"),
+        "dst",
+        "weight",
+        n_salts.alias("n_salts"),
+    ).repartition(partitions, "src", "salt")
+
+
+def _fanout(transitions: DataFrame) -> DataFrame:
+    """The hub sources and their number of salts; at most edges / hub_edges rows."""
+    return transitions.where(F.col("n_salts") > 1).select("src", "n_salts").distinct()
 
 
 def _step(transitions: DataFrame, fanout: DataFrame, ranks: DataFrame, vertex_ids: DataFrame, reset: float) -> DataFrame:
@@ -172,9 +177,8 @@ def pagerank(
     n = _partitions(graph.edges)
     ids = graph.vertices.select("id").distinct().repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
     start = reset_probability if initial_rank is None else initial_rank
-    transitions, fanout = _transitions(graph.edges, ids, n, hub_edges)
-    transitions = transitions.persist(StorageLevel.MEMORY_AND_DISK)
-    fanout = fanout.persist(StorageLevel.MEMORY_AND_DISK)
+    transitions = _transitions(graph.edges, ids, n, hub_edges).persist(StorageLevel.MEMORY_AND_DISK)
+    fanout = _fanout(transitions).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = ids.select("id", F.lit(float(start)).alias("rank"))
     for _ in range(max_iter):
         ranks = _step(transitions, fanout, ranks, ids, reset_probability)
@@ -222,9 +226,8 @@ def pagerank_until_converged(
     p = reset_probability
     n = _partitions(graph.edges)
     ids = _materialize(graph.vertices.select("id").distinct().repartition(n, "id"), f"{work_dir}/ids")
-    transitions, fanout = _transitions(graph.edges, ids, n, hub_edges)
-    transitions = _materialize(transitions, f"{work_dir}/transitions")
-    fanout = _materialize(fanout, f"{work_dir}/fanout")
+    transitions = _materialize(_transitions(graph.edges, ids, n, hub_edges), f"{work_dir}/transitions")
+    fanout = _materialize(_fanout(transitions), f"{work_dir}/fanout")
     ranks = ids.select("id", F.lit(float(p)).alias("rank"))
     previous, done, block = None, 0, 0
     while done < max_iter:
