@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Batches handed to Python (whole RDF/XML documents) are cut by bytes as
+    # well as by rows, so a batch of large documents stays bounded.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.showConsoleProgress": "false",
     # Streaming state (stored triples, matched pairs, running counts) grows
     # with the data; RocksDB keeps it on local disk instead of the heap and

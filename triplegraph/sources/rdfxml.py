@@ -35,10 +35,15 @@ def read_documents(spark: SparkSession, path: str, glob: str | None = None) -> D
     )
 
 
+# Rows per output frame: a document with many statements is emitted in
+# several bounded frames rather than one.
+_ROWS_PER_FRAME = 50_000
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = PARSED_SCHEMA.replace(",", "").split()[::2]
+    rows: list[tuple] = []
     for batch in batches:
-        rows = []
         for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
             try:
                 found = parse_document(bytes(content))
@@ -46,7 +51,12 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append((path, length, False, f"{type(exc).__name__}: {exc}", *([None] * 6)))
                 continue
             rows.append((path, length, True, None, *([None] * 6)))
-            rows.extend((path, length, True, None, *t) for t in found)
+            for t in found:
+                rows.append((path, length, True, None, *t))
+                if len(rows) >= _ROWS_PER_FRAME:
+                    yield pd.DataFrame.from_records(rows, columns=columns)
+                    rows = []
+    if rows:
         yield pd.DataFrame.from_records(rows, columns=columns)
 
 
