@@ -39,9 +39,12 @@ def train_type_model(features: DataFrame, types: DataFrame, smoothing: float = 1
     properties the type never showed).
     """
     typed = types.where(F.col("type").isNotNull())
-    # Two scalars, computed by distributed aggregates.
-    n_total = typed.count()
-    n_vocab = features.select("property").distinct().count()
+    # Two scalars, computed by distributed aggregates in one job.
+    scalars = typed.agg(F.count("*").alias("n"), F.lit("typed").alias("name")).unionByName(
+        features.agg(F.count_distinct("property").alias("n"), F.lit("vocabulary").alias("name"))
+    )
+    counts = {r["name"]: r["n"] for r in scalars.collect()}
+    n_total, n_vocab = counts["typed"], counts["vocabulary"]
     per_type = typed.groupBy("type").agg(F.count("*").alias("n_type"))
     per_pair = features.join(typed, "subject").groupBy("type", "property").agg(F.count("*").alias("n_pair"))
     a = F.lit(smoothing)
