@@ -72,9 +72,13 @@ def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
     # Copies of a line are identical rows, so a distinct over the line key and
     # any columns derived from the line keeps exactly one row per line.  It
     # runs on parsed columns, after the caller's projection, so the shuffle
-    # moves only what is used; filters on those columns go below it.  Plain
-    # text files have no line numbers and no copies, so they skip it.
-    return df.distinct() if copies else df
+    # moves only what is used; filters on those columns go below it.  The
+    # shuffle is partitioned by the line key alone (unique per line, so never
+    # skewed), which also satisfies the distinct: rows are hashed on two
+    # short columns, and no map-side table of whole rows is built to drop the
+    # few copies early.  Plain text files have no line numbers and no copies,
+    # so they skip it.
+    return df.repartition(*LINE_KEY).distinct() if copies else df
 
 
 def split_statements(lines: DataFrame, copies: bool = True) -> DataFrame:
