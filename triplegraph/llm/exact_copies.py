@@ -58,7 +58,8 @@ def frequent_winners(keys: DataFrame, tracked: int = TRACKED) -> DataFrame:
     partial = keys.groupBy((F.spark_partition_id() % 64).alias("part")).agg(
         F.expr(f"approx_top_k_accumulate(digest, {tracked})").alias("summary")
     )
-    top = partial.agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary")).select(
+    # Grouped by a constant, as tasks without rows can't be combined.
+    top = partial.groupBy(F.lit(1)).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary")).select(
         F.explode(F.expr(f"approx_top_k_estimate(summary, {tracked})")).alias("top")
     )
     candidates = top.select(F.col("top.item").alias("digest"))
