@@ -6,11 +6,11 @@ second is shifted circularly by one place per coordinate, and a coordinate is
 the least value that a shingle of the set gets.  Bands of coordinates are the
 buckets in which near copies meet.
 
-Texts with equal sets form one class, which is compared once.  In every bucket
-the classes are first compared with one centre only; what that links is one
-component.  Then only pairs of a bucket that still lie in different components
-are compared.  So a large group of copies costs as many comparisons as it has
-members, and no link between components is missed.  All links are confirmed by
+Texts with equal sets form one class, which is compared once.  Classes are first
+compared with a centre that they share buckets with; what that links is one
+component.  Then pairs of a bucket that still lie in different components are
+compared, in cells of bounded size, of which only links leave the task.  So no
+pair is listed, and no link between components is missed.  All links are confirmed by
 the exact Jaccard similarity of whole sets.
 
 Defined cases: a text with fewer words than a shingle has one shingle, all its
@@ -25,9 +25,8 @@ import numpy as np
 import pandas as pd
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from triplegraph.llm.components import connected_components
 from triplegraph.llm.frames import read_table, split_words, stored
@@ -40,6 +39,9 @@ PERCENT = 80
 BANDS = 24
 BAND_ROWS = 5
 
+# Shingles on either side of a cell in which sets are compared.
+CELL_SHINGLES = 500_000
+
 _CHUNK = 512
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST, _SECOND = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -81,7 +83,7 @@ def _buckets(shingles: np.ndarray) -> np.ndarray:
 
 
 def _described(documents: DataFrame, width: int) -> DataFrame:
-    """Per row: doc_id, text_hash, n_shingles, set_id (digest of the set), buckets."""
+    """Per row: doc_id, row_hash, n_shingles, set_id (digest of the set), buckets."""
 
     @F.pandas_udf("n_shingles long, set_id binary, buckets array<long>")
     def describe(text: pd.Series) -> pd.DataFrame:
@@ -91,74 +93,126 @@ def _described(documents: DataFrame, width: int) -> DataFrame:
             rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), _buckets(shingles)) if len(shingles) else (0, None, None))
         return pd.DataFrame(rows, columns=["n_shingles", "set_id", "buckets"])
 
-    return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), describe("text").alias("set")).select(
-        "doc_id", "text_hash", "set.*"
+    return documents.select("doc_id", _row_hash().alias("row_hash"), describe("text").alias("set")).select(
+        "doc_id", "row_hash", "set.*"
     )
 
 
-@F.pandas_udf(LongType())
-def _shared_shingles(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(
-        [len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in zip(a, b)],
-        dtype="int64",
-    )
+def _row_hash():
+    """Tells rows apart, also where ids are null or repeated."""
+    return F.xxhash64("doc_id", "text")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose whole sets are similar enough."""
+def _shingle_sets(wanted: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """Whole shingle sets of the wanted rows (row_hash), one per set_id."""
 
     @F.pandas_udf("set_id binary, shingles binary")
     def shingles_of(text: pd.Series) -> pd.DataFrame:
         sets = [shingle_set(whole, width).tobytes() for whole in text]
         return pd.DataFrame({"set_id": [xxh3_128_digest(s) for s in sets], "shingles": sets})
 
-    wanted = stored(
-        pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(classes, "set_id").select("doc_id", "text_hash"),
-        "compared-texts",
-    )
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sets = stored(
-        texts.alias("t")
-        .join(wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("t.text_hash") == F.col("w.text_hash")), "left_semi")
-        .select(shingles_of("text").alias("set"))
-        .select("set.*")
-        .dropDuplicates(["set_id"]),
-        "shingle-sets",
-    )
-    first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.col("shared")
-    return (
-        pairs.select("a", "b").join(first, "a").join(second, "b")
-        .select("a", "b", ((F.length("of_a") + F.length("of_b")) / 8).alias("both"), _shared_shingles("of_a", "of_b").alias("shared"))
-        .where(shared * 100 >= (F.col("both") - shared) * percent)
-        .select("a", "b")
-    )
+    texts = documents.select(_row_hash().alias("row_hash"), "text").join(wanted, "row_hash", "left_semi")
+    return texts.dropDuplicates(["row_hash"]).select(shingles_of("text").alias("set")).select("set.*")
+
+
+def cell_links(components: np.ndarray, asks: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links between the sets of one cell that join different components.
+
+    Every set that ``asks`` is compared with all sets outside its component.
+    Returns pairs of positions, one for each two components that are joined.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    present = np.zeros(codes.max() + 1, np.int32)
+    labels = np.unique(components, return_inverse=True)[1]
+    links = []
+    for one in np.flatnonzero(asks):
+        if (labels == labels[one]).all():
+            continue
+        own = codes[starts[one] : starts[one] + sizes[one]]
+        present[own] = 1
+        shared = np.add.reduceat(present[codes], starts)
+        present[own] = 0
+        similar = shared * 100 >= (sizes[one] + sizes - shared) * percent
+        for other in np.flatnonzero(similar & (labels != labels[one])):
+            if labels[other] != labels[one]:
+                links.append((one, other))
+                labels[labels == labels[other]] = labels[one]
+    return links
+
+
+def _links_within_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) inside the cells of ``members``.
+
+    ``members`` has the columns cell, set_id, component and asks.  Cells are of
+    bounded size, and a task reads them one after another.
+    """
 
+    def compare(batches):
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            cells = rows["cell"].to_numpy()
+            edges = np.flatnonzero(cells[1:] != cells[:-1]) + 1
+            if len(edges):
+                yield links(rows, [0, *edges])
+            rest = rows.iloc[edges[-1] :] if len(edges) else rows
+        if rest is not None and len(rest):
+            yield links(rest, [0, len(rest)])
 
-def _similar_sizes(percent: int):
-    """No pair of more different set sizes can reach the similarity."""
-    return F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    def links(rows, edges):
+        found = []
+        ids, components, asks = (rows[c].to_numpy() for c in ("set_id", "component", "asks"))
+        for start, end in zip(edges, edges[1:]):
+            sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].iloc[start:end]]
+            pairs = cell_links(components[start:end], asks[start:end], sets, percent)
+            found += [(ids[start + a], ids[start + b]) for a, b in pairs]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    rows = members.join(sets, "set_id").repartition("cell").sortWithinPartitions("cell")
+    return rows.select("cell", "set_id", "component", "asks", "shingles").mapInPandas(compare, "a binary, b binary")
+
+
+def _parts(size: Column) -> Column:
+    """Into how many parts the sets of a cell are divided, by their total size."""
+    return F.ceil(size / CELL_SHINGLES).cast("int")
+
+
+def _part_of(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), parts).cast("int")
+
+
+def _all_parts(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def _set_links(classes: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect all classes of near copies."""
-    spread = classes.select("set_id", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
-    centres = spread.groupBy("bucket").agg(F.min(F.struct("set_id", "size")).alias("centre"), F.count(F.lit(1)).alias("members"))
+    spread = classes.select("set_id", "doc_id", "row_hash", F.col("n_shingles").alias("size"), F.explode("buckets").alias("bucket"))
+    # The smallest id is the centre: most often the text that others were made from.
+    centres = spread.groupBy("bucket").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "set_id"))["set_id"].alias("centre"), F.count(F.lit(1)).alias("members")
+    )
     shared = stored(spread.join(centres.where("members > 1"), "bucket"), "shared-buckets")
+    sets = stored(_shingle_sets(shared.select("row_hash").distinct(), documents, width), "shingle-sets")
 
-    # A class meets several centres; the one it meets most often comes first.
-    to_centre = (
-        shared.select("set_id", F.col("size").alias("size_b"), F.col("centre.set_id").alias("a"), F.col("centre.size").alias("size_a"))
-        .where((F.col("a") != F.col("set_id")) & _similar_sizes(percent))
-        .groupBy("set_id", "a")
-        .agg(F.count(F.lit(1)).alias("met"))
-        .groupBy("set_id")
-        .agg(F.max(F.struct("met", "a")).alias("best"))
-        .select(F.col("best.a").alias("a"), F.col("set_id").alias("b"))
+    # First every class with the centre that it meets most often.
+    nearest = (
+        shared.where("centre != set_id")
+        .groupBy("set_id", "size", "centre").agg(F.count(F.lit(1)).alias("met"))
+        .groupBy("set_id", "size").agg(F.max(F.struct("met", "centre"))["centre"].alias("centre"))
+    )
+    parts = nearest.groupBy("centre").agg(_parts(F.sum("size")).alias("parts"))
+    around = nearest.join(parts, "centre").select(
+        F.xxhash64("centre", _part_of(F.col("parts"))).alias("cell"), "set_id", F.col("set_id").alias("component"), F.lit(True).alias("asks")
+    )
+    middle = parts.select("centre", _all_parts(F.col("parts")).alias("part")).select(
+        F.xxhash64("centre", "part").alias("cell"), F.col("centre").alias("set_id"), F.col("centre").alias("component"), F.lit(False).alias("asks")
     )
-    links = stored(_confirmed(stored(to_centre, "set-pairs"), classes, documents, width, percent), "set-links")
+    links = stored(_links_within_cells(around.union(middle), sets, percent), "set-links")
 
+    # Then, in buckets that still hold several components, all pairs across them.
     labels = connected_components(links)
     labelled = stored(
         shared.select("bucket", "set_id", "size")
@@ -167,42 +221,47 @@ def _set_links(classes: DataFrame, documents: DataFrame, width: int, percent: in
         "labelled-buckets",
     )
     mixed = (
-        labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
+        labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"), F.sum("size").alias("size"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("members", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("components"))
+        .agg(
+            F.max(F.struct("members", "component", "size")).alias("largest"),
+            F.sum("size").alias("size"),
+            F.count(F.lit(1)).alias("components"),
+        )
         .where("components > 1")
-        .select("bucket", "largest")
+        # One side of a pair across components is outside the largest one.
+        .select(
+            "bucket", F.col("largest.component").alias("largest"),
+            _parts(F.col("size")).alias("parts"), _parts(F.col("size") - F.col("largest.size")).alias("asking"),
+        )
     )
-    inside = stored(labelled.join(mixed, "bucket"), "mixed-buckets")
-    # One side of a pair across components is outside the bucket's largest one.
-    outside = inside.where("component != largest").select(
-        "bucket", F.col("set_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a")
+    inside = labelled.join(mixed, "bucket")
+    asking = inside.where("component != largest").select(
+        "bucket", _part_of(F.col("asking")).alias("row"), _all_parts(F.col("parts")).alias("column"), "set_id", "component", F.lit(True).alias("asks")
     )
-    across = (
-        outside.join(inside.select("bucket", F.col("set_id").alias("b"), F.col("size").alias("size_b"), "component"), "bucket")
-        .where((F.col("component_a") != F.col("component")) & _similar_sizes(percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+    asked = inside.select(
+        "bucket", _all_parts(F.col("asking")).alias("row"), _part_of(F.col("parts")).alias("column"), "set_id", "component", F.lit(False).alias("asks")
     )
-    return links.union(_confirmed(stored(across, "set-pairs"), classes, documents, width, percent))
+    across = asking.union(asked).select(F.xxhash64("bucket", "row", "column").alias("cell"), "set_id", "component", "asks")
+    return links.union(_links_within_cells(across, sets, percent))
 
 
 def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """For every row of ``documents`` (doc_id, text), its group of near copies.
 
     ``percent`` is the least Jaccard similarity of a link.  Columns: doc_id,
-    text_hash, n_shingles, component_id (the smallest id of the group), kept.
+    row_hash, n_shingles, component_id (the smallest id of the group), kept.
     """
     described = stored(_described(documents, width), "described-texts")
     classes = stored(
         described.where("n_shingles > 0").groupBy("set_id").agg(
-            F.min(F.struct("doc_id", "text_hash", "n_shingles", "buckets")).alias("first")
+            F.min(F.struct("doc_id", "row_hash", "n_shingles", "buckets")).alias("first")
         ).select("set_id", "first.*"),
         "text-classes",
     )
     groups = connected_components(stored(_set_links(classes, documents, width, percent), "set-links"))
     rows = described.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("component")
+        "doc_id", "row_hash", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
     grouped = stored(rows, "grouped-texts")
     smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
@@ -210,16 +269,15 @@ def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         "component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     )
     return named.select(
-        "doc_id", "text_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id", "row_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
 
 
 def drop_near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one document of each group, columns as given."""
     marks = stored(near_copy_groups(documents.select("doc_id", "text"), width, percent), "near-copies")
-    dropped = stored(marks.where("NOT kept").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")), "dropped-texts")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("hash"))
-    left = documents.join(dropped, same, "left_anti")
+    dropped = stored(marks.where("NOT kept").select(F.col("row_hash").alias("dropped")).distinct(), "dropped-texts")
+    left = documents.join(dropped, _row_hash() == F.col("dropped"), "left_anti")
     # Rows that repeat the id that stays are copies too; such ids are rare.
     repeated = stored(
         marks.where("kept AND n_shingles > 0").groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"),
