@@ -69,30 +69,28 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
 
 def reply_paths(messages: DataFrame) -> DataFrame:
     """All root-to-leaf paths: conv_id, leaf and path (message ids, root first)."""
-    links = messages.select("conv_id", F.col("message_id").alias("leaf"), F.col("parent_id").alias("up"))
     known = messages.select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"))
     above = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("m"))
-    paths = stored(
-        links.join(known, above, "left").select("conv_id", "leaf", F.col("m").alias("up"), F.array("leaf").alias("path")), "reply-paths"
-    )
+    links = messages.select("conv_id", F.col("message_id").alias("leaf"), F.col("parent_id").alias("up"), F.array("message_id").alias("path"))
+    replies = links.where("up IS NOT NULL").join(known, above, "left").select("conv_id", "leaf", F.col("m").alias("up"), "path")
+    paths = stored(links.where("up IS NULL").union(replies), "reply-paths")
     replied_to = paths.where("up IS NOT NULL").select(F.col("conv_id").alias("c"), F.col("up").alias("m")).distinct()
-    leaves = paths.select("conv_id", "leaf").join(
-        replied_to, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("leaf") == F.col("m")), "left_anti"
+    leaves = stored(
+        paths.select("conv_id", "leaf").join(
+            replied_to, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("leaf") == F.col("m")), "left_anti"
+        ),
+        "reply-leaves",
     )
-    leaves = stored(leaves, "reply-leaves")
     open_before, still_open = None, paths.where("up IS NOT NULL").count()
     # A round always completes some path, unless only circles are left.
     while still_open and still_open != open_before:
         further = paths.select(
             F.col("conv_id").alias("c"), F.col("leaf").alias("m"), F.col("up").alias("next"), F.col("path").alias("start")
         )
-        paths = stored(
-            paths.join(further, above, "left").select(
-                "conv_id", "leaf", F.col("next").alias("up"),
-                F.when(F.col("m").isNull(), F.col("path")).otherwise(F.concat("start", "path")).alias("path"),
-            ),
-            "reply-paths",
+        longer = paths.where("up IS NOT NULL").join(further, above).select(
+            "conv_id", "leaf", F.col("next").alias("up"), F.concat("start", "path").alias("path")
         )
+        paths = stored(paths.where("up IS NULL").union(longer), "reply-paths")
         open_before, still_open = still_open, paths.where("up IS NOT NULL").count()
     ends = leaves.select(F.col("conv_id").alias("c"), F.col("leaf").alias("m"))
     return paths.where("up IS NULL").join(
