@@ -49,7 +49,7 @@ def unit_vectors(vectors: pd.Series, width: int | None = None) -> tuple[np.ndarr
     for place, vector in enumerate(vectors):
         if vector is None or width is not None and len(vector) != width or not len(vector):
             continue
-        values = np.array([np.nan if v is None else v for v in vector], float) if vector.dtype == object else vector.astype(float)
+        values = np.array([np.nan if v is None else v for v in vector], float)
         largest = np.abs(values).max()
         if np.isfinite(largest) and largest > 0:
             values = values / largest
