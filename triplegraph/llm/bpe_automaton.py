@@ -45,9 +45,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Encodings of distinct words, and of words with their punctuation, that a
 # worker keeps, none longer than LONGEST_KEPT; it starts afresh when full.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 150_000
 LONGEST_KEPT = 100
-ARCS_KEPT = 500_000
+ARCS_KEPT = 150_000
+
+# Tokens that a task gathers before it returns them.
+TOKENS_RETURNED = 1_000_000
 
 
 def byte_characters() -> list[str]:
@@ -209,13 +212,26 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     """
     tokenizer = _shared(documents.sparkSession, path)
 
-    @F.pandas_udf("array<int>")
-    def encode(text: pd.Series) -> pd.Series:
-        return pd.Series([np.array(tokenizer.value.encode(t), dtype=np.int32) for t in text], dtype=object)
-
-    return documents.select("doc_id", encode("text").alias("token_ids")).select(
-        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids"
-    )
+    def returned(rows):
+        # An id that is missing must not turn the others into floats.
+        ids, lengths, tokens = zip(*rows)
+        return pd.DataFrame({"doc_id": pd.array(ids, dtype=object), "n_tokens": lengths, "token_ids": list(tokens)})
+
+    def encode(batches):
+        for batch in batches:
+            rows, size = [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                doc_id = None if pd.isna(doc_id) else int(doc_id)
+                tokens = np.array(tokenizer.value.encode(text), dtype=np.int32)
+                rows.append((doc_id, len(tokens), tokens))
+                size += len(tokens)
+                if size >= TOKENS_RETURNED:
+                    yield returned(rows)
+                    rows, size = [], 0
+            if rows:
+                yield returned(rows)
+
+    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, token_ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
