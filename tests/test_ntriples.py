@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from triplegraph.functions.terms import local_name
-from triplegraph.sinks.graph_store import render_ntriples
+from triplegraph.sinks.graph_store import render_ntriples, write_ntriples
 from triplegraph.sources import ntriples
 from triplegraph.sources.csv import read_csv_triples
 
@@ -25,10 +25,15 @@ CASES = [
     (f"{S} {P} <http://e/o> <http://e/g> .", ("http://e/o", None, None, None)),
     (f"{S}{P}<http://e/o>.", ("http://e/o", None, None, None)),
     (f'\t{S}\t{P}  "v"@en-GB . # note', (None, "v", LANG, "en-GB")),
+    (f'{S} {P} "5"^^<http://e/a"b> .', (None, "5", 'http://e/a"b', None)),
+    (f'{S} {P} "a\\"^^<b>" .', (None, 'a"^^<b>', XSD, None)),
+    (f'{S} {P} "\\U0010FFFF" .', (None, "\U0010ffff", XSD, None)),
     (f'{S} {P} "\\ud83d\\ude00\\t\\\\n\\u00e9" .', (None, "\U0001F600\t\\né", XSD, None)),
 ]
 IGNORED = ['_:b1 <http://e/p> "v" .', "# note", "", "   \t"]
 BAD = [f"{S} {P} .", f'{S} {P} "open .', f'{S} {P} "x"@ .', f"{S} <> <http://e/o> .", "<http://e/s> ."]
+# Escapes that name no character: half a surrogate pair, or beyond the last code point.
+BAD += [f'{S} {P} "a{escape}b" .' for escape in ("\\uD800", "\\uDC00x", "\\UFFFFFFFF", "\\U00110000", "\\U0000D800")]
 
 
 def _lines(spark, values):
@@ -81,6 +86,26 @@ def test_rendered_lines_parse_back_to_the_same_triples(spark, data_dir):
     assert len(want) > 0 and got == want
 
 
+def test_text_files_keep_equal_lines_and_read_back(spark, tmp_path):
+    values = [CASES[0][0], CASES[0][0], CASES[1][0], CASES[1][0], CASES[6][0], "# note"]
+    original = ntriples.read_ntriples(_lines(spark, values))
+    write_ntriples(render_ntriples(original), str(tmp_path / "dump"))
+    back = ntriples.triples(ntriples.read_lines_text(spark, str(tmp_path / "dump")))
+    assert back.count() == 5
+    assert back.exceptAll(original.drop("file_name", "line_no")).count() == 0
+
+
+def test_one_text_file_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "dump.nt"
+    path.write_text(f"{S} {P} <http://e/o> .\n" * 20_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = ntriples.triples(ntriples.read_lines_text(spark, str(path)))
+        assert found.rdd.getNumPartitions() > 4 and found.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_dump_reads_by_position_with_doubled_quotes(spark, tmp_path):
     # Made-up external rows for the test.
     path = tmp_path / "ext.csv"

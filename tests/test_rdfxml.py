@@ -77,3 +77,42 @@ def test_bad_documents_are_reported_not_fatal(spark):
     assert rdfxml.document_triples(parsed).count() == 6
     stats = {r.path: (r.parsed, r.n_triples, r.n_subjects) for r in rdfxml.document_stats(parsed).collect()}
     assert stats == {"a.rdf": (True, 6, 2), "b.rdf": (False, 0, 0), "c.rdf": (False, 0, 0), "d.rdf": (True, 6, 2)}
+
+
+def _document(attributes: str, body: str) -> bytes:
+    return (
+        '<rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns:d="http://e/def/" '
+        f"{attributes}>{body}</rdf:RDF>"
+    ).encode("utf-8")
+
+
+def test_iris_are_resolved_as_written():
+    about = lambda base, iri: parse_document(_document(f'xml:base="{base}"', f'<d:T rdf:about="{iri}"/>'))[0][0]
+    assert about("http://e/r/", "http://www.w3.org/2002/07/owl#") == "http://www.w3.org/2002/07/owl#"
+    assert about("http://e/r/x#f", "") == "http://e/r/x"
+    assert about("http://e/r/x", "../y?q") == "http://e/y?q"
+    assert about("store://e/r/x", "y") == "store://e/r/y"
+    named = parse_document(_document('xml:base="urn:x:doc"', '<d:T rdf:ID="a"/>'))
+    assert named[0][0] == "urn:x:doc#a"
+
+
+def test_markup_stays_escaped_and_prefixes_may_be_missing():
+    found = parse_document(_document("", '<rdf:Description about="http://e/a"><d:n rdf:parseType="Literal">AT&amp;T</d:n></rdf:Description>'))
+    assert [(t[0], t[3]) for t in found] == [("http://e/a", "AT&amp;T")]
+
+
+def test_no_document_stops_the_others(spark):
+    # Documents damaged on purpose, and one that is deep but valid.
+    deep = "<d:T><d:p>" * 3000 + '<d:T rdf:about="http://e/last"/>' + "</d:p></d:T>" * 3000
+    contents = {
+        "iri": _document("", '<d:T rdf:about="http://[bad"/>'),
+        "encoding": b"<?xml version='1.0' encoding='no-such'?>" + _document("", ""),
+        "multibyte": b"<?xml version='1.0' encoding='utf-32'?>" + _document("", ""),
+        "deep": _document("", deep),
+        "good": F5,
+    }
+    docs = spark.createDataFrame([(k, len(v), v) for k, v in contents.items()], "path string, length bigint, content binary")
+    parsed = rdfxml.parse_documents(docs, min_partitions=3)
+    assert sorted(r.path for r in rdfxml.bad_documents(parsed).collect()) == ["encoding", "iri", "multibyte"]
+    assert rdfxml.document_triples(parsed.where("path = 'deep'")).count() == 1
+    assert rdfxml.document_triples(parsed.where("path = 'good'")).count() == 6

@@ -1,13 +1,16 @@
 """Grouping, schema inference and graph operators on small known graphs."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from triplegraph.operators import graph, schema, subjects
+from triplegraph.operators import enrich, graph, profile, schema, subjects
+from triplegraph.sinks.graph_store import vertex_documents
 
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
 TYPE = RDF + "type"
 XSD = "http://www.w3.org/2001/XMLSchema#string"
+TRIPLES = "subject string, predicate string, uri string, value string, datatype string, lang string"
 
 
 def _f4(spark):
@@ -59,43 +62,65 @@ def test_edges_keep_dangling_targets(spark):
     assert graph.dangling_edges(e, ids).agg(F.sum("n_edges")).first()[0] == 3
 
 
-def _toy(spark):
-    v = spark.createDataFrame(
-        [("a", "Alice", 34, [1, 2, 3, 4]), ("b", "Bob", 36, [2, 3, 4, 5]), ("c", "Charlie", 30, [34, 6])],
-        "id string, name string, age int, scores array<int>",
-    )
+def _papers(spark):
+    v = spark.createDataFrame([("u", 2019), ("v", 2021), ("w", None)], "id string, year int")
     e = spark.createDataFrame(
-        [("a", "b", "friend"), ("b", "c", "follow"), ("c", "b", "follow"), ("d", "a", "friend")],
+        [("u", "v", "cites"), ("u", "w", "extends"), ("v", "w", "cites"), ("w", "u", "extends"), ("x", "u", "cites")],
         "src string, dst string, relationship string",
     )
     return graph.Graph(v, e)
 
 
-def test_toy_graph_degrees_and_counts(spark):
-    g = _toy(spark)
-    assert {r.id: r.in_degree for r in graph.in_degrees(g.edges).collect()} == {"a": 1, "b": 2, "c": 1}
-    assert graph.count_edges(g.edges, "relationship = 'follow'").first().edge_count == 2
+def test_degrees_and_counts(spark):
+    g = _papers(spark)
+    assert {r.id: r.in_degree for r in graph.in_degrees(g.edges).collect()} == {"u": 2, "v": 1, "w": 2}
+    assert graph.count_edges(g.edges, "relationship = 'cites'").first().edge_count == 3
 
 
 @pytest.mark.parametrize(
     "initial, expected",
-    [(None, {"a": 0.01, "b": 0.039601, "c": 0.039502}), (1.0, {"a": 0.01, "b": 1.0099, "c": 1.9801})],
+    [(None, {"u": 0.0346015, "v": 0.0198505, "w": 0.034651}), (1.0, {"u": 1.49005, "v": 0.505, "w": 1.00495})],
 )
-def test_toy_graph_pagerank(spark, initial, expected):
-    ranked = graph.pagerank(_toy(spark), 0.01, 2, initial_rank=initial).vertices
-    got = {r.id: r.pagerank for r in ranked.collect()}
-    assert got == pytest.approx(expected, abs=1e-9)
+def test_two_pagerank_steps_by_hand(spark, initial, expected):
+    ranked = graph.pagerank(_papers(spark), 0.01, 2, initial_rank=initial).vertices
+    assert {r.id: r.pagerank for r in ranked.collect()} == pytest.approx(expected, abs=1e-9)
 
 
 def test_pagerank_converges_to_the_fixed_point(spark, tmp_path):
-    g = _toy(spark)
+    g = _papers(spark)
     got = {r.id: r.pagerank for r in graph.pagerank_until_converged(g, 0.15, str(tmp_path / "pr"), 1e-9).collect()}
-    # Fixed point by hand: a = p; b = p + c*(a + c_rank); c = p + c*b, with c = 0.85, p = 0.15.
-    p, k = 0.15, 0.85
-    a = p
-    b = (p + k * a + k * p) / (1 - k * k)
-    c = p + k * b
-    assert got == pytest.approx({"a": a, "b": b, "c": c}, rel=1e-6)
+    # u = p + c w, v = p + c u / 2, w = p + c (u / 2 + v)
+    c = 0.85
+    ranks = np.linalg.solve([[1, 0, -c], [-c / 2, 1, 0], [-c / 2, -c, 1]], [0.15] * 3)
+    assert got == pytest.approx(dict(zip("uvw", ranks)), rel=1e-6)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        graph.pagerank_until_converged(g, 0.15, str(tmp_path / "short"), 1e-9, max_iter=3)
+
+
+def test_documents_of_hubs_and_lookalikes_have_their_own_keys(spark):
+    hub = [("http://e/a", "http://e/p/has", f"http://e/m{i}", None, None, None) for i in range(40)]
+    lookalikes = [(f"http://e/a#{i}", "http://e/p/has", "http://e/m", None, None, None) for i in range(4)]
+    t = spark.createDataFrame(hub + lookalikes, TRIPLES)
+    documents = vertex_documents(subjects.group_subjects(t, max_objects_per_row=10))
+    assert documents.select("doc_id").distinct().count() == documents.count() > 5
+
+
+def test_literals_duplicates_and_matched_statements(spark, tmp_path):
+    lit = lambda s, p, v, lang=None: (s, p, None, v, XSD, lang)
+    a, b, p = "http://e/r/A1", "http://e/r/B2", "http://e/p/name"
+    t = spark.createDataFrame([lit(a, p, "Ana"), lit(a, p, "Ana"), lit(b, p, "Bo", "en"), (a, p, b, None, None, None)], TRIPLES)
+    assert sorted((r.subject, r.property, r.value) for r in schema.subject_literals(t).collect()) == [
+        (a, "name", "Ana"), (a, "name", "Ana"), (b, "name", "Bo")
+    ]
+    repeated = profile.duplicate_statements(t).collect()
+    assert len(repeated) == 1 and repeated[0].subject == a and repeated[0].value == "Ana"
+    external = spark.createDataFrame([lit("http://x/Q1", "http://x/id", "B2"), lit("http://x/Q1", "http://x/size", "7")], TRIPLES)
+    matched = enrich.match_entities(t, external).select("subject")
+    assert [r.subject for r in subjects.subject_statements(t, matched).collect()] == [b]
+    enriched = enrich.apply_enrichments(t, [enrich.identifier_enrichment(external)] * 2)
+    assert enriched.count() == 4 + 2 + 2
+    found = {(r.type, r.property) for r in schema.extract_schema(enriched).collect()}
+    assert found == {(None, "name"), (None, "id"), (None, "size")}
 
 
 def test_salting_hub_sources_changes_no_rank(spark, data_dir, tmp_path):

@@ -17,7 +17,14 @@ from triplegraph.model import RDF_LANG_STRING, XSD_STRING
 # thousands of characters long match in linear time without deep recursion.
 _IRI = r"<[^<>]++>"
 _BLANK = r"_:[^\s<\"#]*[^\s<\"#.]"
-_ESCAPE = r"\\(?:[tbnrf\"'\\]|u[0-9A-Fa-f]{4}|U[0-9A-Fa-f]{8})"
+# Escapes name code points up to 10FFFF; surrogates count only as a pair.
+_HEX = "[0-9A-Fa-f]"
+_ESCAPE = (
+    r"\\(?:[tbnrf\"'\\]"
+    rf"|u(?![dD][89A-Fa-f]){_HEX}{{4}}"
+    rf"|u[dD][89abAB]{_HEX}{{2}}\\u[dD][c-fC-F]{_HEX}{{2}}"
+    rf"|U(?:0000(?![dD][89A-Fa-f])|000[1-9A-Fa-f]|0010){_HEX}{{4}})"
+)
 _LITERAL = r"\"(?:[^\"\\]++|" + _ESCAPE + r")*+\"(?:@[A-Za-z]++(?:-[A-Za-z0-9]++)*+|\^\^" + _IRI + r")?"
 STATEMENT_PATTERN = (
     r"(?s)^\s*+<([^<>\x00]++)>\s*+<([^<>\x00]++)>\s*+("
@@ -105,12 +112,12 @@ def object_columns(token: Column) -> list[Column]:
     """
     is_iri = token.startswith("<")
     is_literal = token.startswith('"')
-    suffix = F.substring_index(token, '"', -1)
+    # A datatype IRI may contain quotes but no '<', a language tag neither.
+    typed = is_literal & token.endswith(">")
+    suffix = F.when(typed, F.concat(F.lit("^^<"), F.substring_index(token, "<", -1))).otherwise(F.substring_index(token, '"', -1))
     raw = F.substring(token, F.lit(2), F.length(token) - F.length(suffix) - 2)
     lang = F.when(suffix.startswith("@"), F.substring(suffix, F.lit(2), F.length(suffix)))
-    declared = F.when(
-        suffix.startswith("^^<"), F.substring(suffix, F.lit(4), F.length(suffix) - 4)
-    )
+    declared = F.when(typed, F.substring(suffix, F.lit(4), F.length(suffix) - 4))
     datatype = F.coalesce(
         declared, F.when(lang.isNotNull(), F.lit(RDF_LANG_STRING)), F.lit(XSD_STRING)
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from triplegraph.functions.terms import classify_value, local_name, namespace
 from triplegraph.model import TRIPLE_COLUMNS
+from triplegraph.session import written
 
 Enrichment = Callable[[DataFrame], DataFrame]
 
@@ -79,8 +80,15 @@ def identifier_enrichment(external: DataFrame) -> Enrichment:
 
 
 def apply_enrichments(triples: DataFrame, enrichments: Iterable[Enrichment]) -> DataFrame:
-    """Append each enrichment's output in order; each one sees what earlier ones added."""
-    return reduce(lambda acc, step: acc.unionByName(step(acc)), enrichments, triples)
+    """Append each enrichment's output in order; each one sees what earlier ones added.
+
+    What a step reads is written once, as it is read again by all later ones."""
+
+    def append(acc: DataFrame, step: Enrichment) -> DataFrame:
+        acc = written(acc, "enriched-triples")
+        return acc.unionByName(step(acc))
+
+    return reduce(append, enrichments, triples)
 
 
 def enrichment_coverage(triples: DataFrame, external: DataFrame) -> DataFrame:

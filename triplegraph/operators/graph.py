@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplegraph.operators.enrich import Enrichment, apply_enrichments
-from triplegraph.operators.subjects import (
-    DEFAULT_MAX_OBJECTS_PER_ROW,
-    group_subjects,
-)
+from triplegraph.operators.subjects import DEFAULT_MAX_OBJECTS_PER_ROW, group_subjects
 
 
 @dataclass(frozen=True)
@@ -39,12 +36,6 @@ def graph_edges(triples: DataFrame) -> DataFrame:
     )
 
 
-def process_triples(triples: DataFrame, enrichments: Iterable[Enrichment] = ()) -> tuple[DataFrame, DataFrame]:
-    """Enrich, then group: ``(vertex table, enriched triples)``."""
-    enriched = apply_enrichments(triples, enrichments)
-    return group_subjects(enriched), enriched
-
-
 def build_graph(
     triples: DataFrame,
     enrichments: Iterable[Enrichment] = (),
@@ -83,9 +74,10 @@ def top_by(df: DataFrame, value: str, key: str, k: int) -> DataFrame:
 
 def dangling_edges(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     """Targets that are not vertices, with edges into each and distinct labels."""
-    outside = edges.join(vertex_ids.select(F.col("id").alias("dst")), "dst", "left_anti")
-    per_label = outside.groupBy("dst", "entity").agg(F.count("*").alias("n"))
-    return per_label.groupBy(F.col("dst").alias("id")).agg(
+    # Counted first, so that a frequent target meets the vertices as few rows.
+    per_label = edges.groupBy("dst", "entity").agg(F.count("*").alias("n"))
+    outside = per_label.join(vertex_ids.select(F.col("id").alias("dst")), "dst", "left_anti")
+    return outside.groupBy(F.col("dst").alias("id")).agg(
         F.sum("n").alias("n_edges"), F.count("*").alias("n_predicates")
     )
 
@@ -210,10 +202,11 @@ def pagerank_until_converged(
 ) -> DataFrame:
     """PageRank iterated to its fixed point: ``(id, pagerank)``.
 
-    Stops once the summed absolute change of the last step, times
-    (1 - p) / p, falls below ``tolerance * p``: the update contracts by
-    (1 - p) in the L1 norm and every rank is at least p, so every rank is
-    then within ``tolerance`` relative error of the fixed point.
+    Stops once the largest relative change of a rank in the last step, times
+    (1 - p) / p, falls below ``tolerance * p``: changes shrink by (1 - p) per
+    step, so what is left to come is that much smaller than ``tolerance``.  A
+    largest change, unlike a sum, means the same for any number of vertices.
+    Raises an error if ``max_iter`` steps don't suffice.
 
     The vertex ids, the transitions and the hub fan-out are written once as tables under
     ``work_dir`` (a shared folder); then ``steps_per_table`` steps run as one
@@ -241,8 +234,8 @@ def pagerank_until_converged(
         if previous is not None:
             _remove(spark, previous)
         previous, done, block = path, done + steps, block + 1
-        change = paired.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        change = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0] or 0.0
         ranks = paired.select("id", "rank")
         if change * (1.0 - p) / p <= tolerance * p:
-            break
-    return ranks.withColumnRenamed("rank", "pagerank")
+            return ranks.withColumnRenamed("rank", "pagerank")
+    raise RuntimeError(f"PageRank did not converge in {max_iter} steps: the largest relative change is {change:.3g}")

@@ -18,13 +18,14 @@ def subject_types(triples: DataFrame) -> DataFrame:
     """Each subject with its smallest rdf:type IRI (matched by local name), or null.
 
     A minimum over strings needs a sort-based aggregate, so the statements
-    first collapse, by a hash-based distinct, to one row per subject and type
+    first collapse, by a hash-based count, to one row per subject and type
     (non-type statements to one null row per subject); only those few rows
-    are then sorted for the minimum.
+    are then sorted for the minimum.  A plain distinct would be optimised away.
     """
     is_type = (F.col("property") == TYPE_PROPERTY) & F.col("uri").isNotNull()
-    candidates = with_property(triples).select("subject", F.when(is_type, F.col("uri")).alias("type")).distinct()
-    return candidates.groupBy("subject").agg(F.min("type").alias("type"))
+    candidates = with_property(triples).select("subject", F.when(is_type, F.col("uri")).alias("type"))
+    counted = candidates.groupBy("subject", "type").agg(F.count("*").alias("n"))
+    return counted.groupBy("subject").agg(F.min(F.when(F.col("n") > 0, F.col("type"))).alias("type"))
 
 
 def property_kinds(triples: DataFrame) -> DataFrame:
@@ -53,16 +54,3 @@ def extract_schema(triples: DataFrame) -> DataFrame:
 def type_counts(triples: DataFrame) -> DataFrame:
     """Subjects per inferred type, null type included."""
     return subject_types(triples).groupBy("type").agg(F.count("*").alias("n_subjects"))
-
-
-def schema_as_map(schema: DataFrame) -> DataFrame:
-    """Schema rows folded to ``(name, properties_definition map<string, boolean>)``.
-
-    One row per type; the map holds one entry per property of the type, a
-    number bounded by the vocabulary, not by the data.
-    """
-    return schema.groupBy(F.col("type").alias("name")).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("property", "has_literal")))).alias(
-            "properties_definition"
-        )
-    )

@@ -18,7 +18,7 @@ from triplegraph.plans.tables import (
     external_rows,
     external_triples,
 )
-from triplegraph.session import work_path
+from triplegraph.session import work_path, written
 from triplegraph.sources import ntriples
 
 # Triple columns that edge and subject reports read.  A report reads only
@@ -46,22 +46,22 @@ def validate_ntriples_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def named_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct non-blank subjects."""
-    return subjects.named_subjects(dump_triples(spark, tables_dir, SUBJECT_COLUMNS))
+    return subjects.named_subjects(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False))
 
 
 def subject_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct subjects with their identifier join key."""
-    return enrich.subject_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS))
+    return enrich.subject_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False))
 
 
 def subject_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One type IRI (the smallest) or null per subject."""
-    return schema.subject_types(dump_triples(spark, tables_dir, EDGE_COLUMNS))
+    return schema.subject_types(dump_triples(spark, tables_dir, EDGE_COLUMNS, copies=False))
 
 
 def property_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (subject, property): whether any value is a literal."""
-    return schema.property_kinds(dump_triples(spark, tables_dir, ("subject", "predicate", "datatype")))
+    return schema.property_kinds(dump_triples(spark, tables_dir, ("subject", "predicate", "datatype"), copies=False))
 
 
 def subject_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,12 +71,12 @@ def subject_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (type, property): whether subjects of the type hold literals under it."""
-    return schema.extract_schema(dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype")))
+    return schema.extract_schema(dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype"), copies=False))
 
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subjects per inferred type, untyped included."""
-    return schema.type_counts(dump_triples(spark, tables_dir, EDGE_COLUMNS))
+    return schema.type_counts(dump_triples(spark, tables_dir, EDGE_COLUMNS, copies=False))
 
 
 def predicate_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,17 +101,12 @@ def largest_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def local_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property names shared by predicates of different namespaces."""
-    return profile.local_name_collisions(dump_triples(spark, tables_dir, ("predicate",)))
+    return profile.local_name_collisions(dump_triples(spark, tables_dir, ("predicate",), copies=False))
 
 
 def shared_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Local names carried by several subjects."""
-    return profile.shared_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS))
-
-
-def group_subjects_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vertex table of the dump, one row per stored object."""
-    return subjects.explode_vertices(subjects.group_subjects(dump_triples(spark, tables_dir)))
+    return profile.shared_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False))
 
 
 # --- edges and ranks -------------------------------------------------------
@@ -142,7 +137,7 @@ def entry_most_referenced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _dump_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = dump_triples(spark, tables_dir, EDGE_COLUMNS)
+    t = written(dump_triples(spark, tables_dir, EDGE_COLUMNS), "edge-triples")
     return t.select(F.col("subject").alias("id")).distinct(), graph.graph_edges(t)
 
 
@@ -176,11 +171,11 @@ def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_counts(dump_triples(spark, tables_dir, EDGE_COLUMNS))
+    return sketches.approx_distinct_counts(dump_triples(spark, tables_dir, EDGE_COLUMNS, copies=False))
 
 
 def approx_distinct_objects_per_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_distinct_objects_per_predicate(dump_triples(spark, tables_dir))
+    return sketches.approx_distinct_objects_per_predicate(dump_triples(spark, tables_dir, copies=False))
 
 
 def approx_top_referenced(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,12 +197,12 @@ def literal_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (external_subject, subject) identifier matches."""
-    return enrich.match_entities(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_triples(spark, tables_dir))
+    return enrich.match_entities(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False), external_triples(spark, tables_dir))
 
 
 def enrich_by_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The triples identifier enrichment adds."""
-    return enrich.enrich_by_identifier(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_triples(spark, tables_dir))
+    return enrich.enrich_by_identifier(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False), external_triples(spark, tables_dir))
 
 
 def apply_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +213,7 @@ def apply_enrichments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return enrich.enrichment_coverage(dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_triples(spark, tables_dir))
+    return enrich.enrichment_coverage(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False), external_triples(spark, tables_dir))
 
 
 def ambiguous_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +222,7 @@ def ambiguous_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.unmatched_identifiers(
-        dump_triples(spark, tables_dir, SUBJECT_COLUMNS), external_rows(spark, tables_dir), IDENTIFIER_PROPERTY
+        dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False), external_rows(spark, tables_dir), IDENTIFIER_PROPERTY
     )
 
 
@@ -255,24 +250,17 @@ def enriched_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex of the enriched graph: statements, out-degree and in-degree.
 
-    Built from the graph's two tables: statements are the objects stored in
-    the vertex rows, degrees are aggregates of the edge table.
+    The enriched triples are written once; statements and out-degree come from
+    one aggregate over them, in-degree from another.
     """
     step = enrich.identifier_enrichment(external_triples(spark, tables_dir))
-    g = graph.build_graph(dump_triples(spark, tables_dir), [step])
-    stored = F.aggregate(F.map_values("properties"), F.lit(0).cast("bigint"), lambda acc, a: acc + F.size(a))
-    sizes = g.vertices.groupBy("id").agg(F.sum(stored).alias("n_statements"))
-    outs = graph.out_degrees(g.edges)
-    ins = graph.in_degrees(g.edges)
-    return (
-        sizes.join(outs, "id", "left")
-        .join(ins, "id", "left")
-        .select(
-            "id",
-            "n_statements",
-            F.coalesce("out_degree", F.lit(0)).alias("out_degree"),
-            F.coalesce("in_degree", F.lit(0)).alias("in_degree"),
-        )
+    enriched = enrich.apply_enrichments(dump_triples(spark, tables_dir, EDGE_COLUMNS), [lambda t: step(t).select(*EDGE_COLUMNS)])
+    enriched = written(enriched, "enriched-triples")
+    described = enriched.groupBy(F.col("subject").alias("id")).agg(
+        F.count("*").alias("n_statements"), F.count("uri").alias("out_degree")
+    )
+    return described.join(graph.in_degrees(graph.graph_edges(enriched)), "id", "left").select(
+        "id", "n_statements", "out_degree", F.coalesce("in_degree", F.lit(0)).alias("in_degree")
     )
 
 

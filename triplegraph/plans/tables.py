@@ -31,12 +31,15 @@ def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines_table(spark, table_path(tables_dir, "nt_lines"))
 
 
-def dump_triples(spark: SparkSession, tables_dir: str, columns: Sequence[str] = tuple(TRIPLE_COLUMNS)) -> DataFrame:
+def dump_triples(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = tuple(TRIPLE_COLUMNS), copies: bool = True
+) -> DataFrame:
     """The triples of the N-Triples dump, one per distinct parseable line.
 
     ``columns`` narrows the triple columns read, so the shuffle that removes
-    copied lines carries only those."""
-    return triples(dump_lines(spark, tables_dir), columns=columns)
+    copied lines carries only those.  ``copies=False`` saves that shuffle; it
+    is for reports whose result copies can't change."""
+    return triples(dump_lines(spark, tables_dir), copies, columns)
 
 
 def external_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter at any scale: adaptive execution re-plans joins from
 # measured sizes, splits skewed partitions and coalesces small ones.
@@ -44,8 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder).  Only when neither is set, as in a local test run, a
-    private temporary folder is made and registered.
+    checkpoint folder).  When neither is set, a local session gets a temporary
+    folder; on a cluster that is an error, as executors couldn't share it.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -53,6 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="triplegraph-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
@@ -61,3 +63,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """A frame written to the shared folder and read back, so that several
+    branches of a plan read a table instead of computing it again."""
+    path = work_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

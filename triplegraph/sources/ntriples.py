@@ -3,7 +3,8 @@ account for every line that does not parse.
 
 Input is a table of lines ``(file_name, line_no, value, ...)``.  A line may have
 been ingested more than once; rows sharing ``(file_name, line_no)`` are copies
-of one line and count once.  Parsing is a projection of native regular
+of one line and count once.  Lines of text files have no ``line_no`` column:
+each of them was read once, so all count.  Parsing is a projection of native regular
 expressions, done before the de-duplicating shuffle so that the shuffle
 carries only the parsed columns a caller asks for.
 """
@@ -32,17 +33,15 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read N-Triples text files as lines with a fixed one-column schema.
+    """Read N-Triples text files as lines: file_name and value.
 
-    Text files carry no line numbers, so ``line_no`` is null and every line is
-    kept; ``file_name`` is the source file.
+    Spark splits large files over many tasks, which know no line numbers.
     """
     return (
         spark.read.schema("value string")
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
             "value",
         )
     )
@@ -61,13 +60,22 @@ def _statements(lines: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     marked = F.split(F.regexp_replace(value, STATEMENT_PATTERN, TERMS_REPLACEMENT), NUL, 4)
-    split = lines.select(*LINE_KEY, F.when(~value.startswith(NUL), marked).alias("parts"))
+    split = _positioned(lines).select(*LINE_KEY, F.when(~value.startswith(NUL), marked).alias("parts"))
     parts = F.col("parts")
     matched = (F.size(parts) == 4) & (F.get(parts, 0) == "")
     terms = F.struct(*[F.get(parts, i + 1).alias(n) for i, n in enumerate(("subject", "predicate", "token"))])
     return split.select(*LINE_KEY, F.inline(F.when(matched, F.array(terms)).otherwise(F.array())))
 
 
+def _has_copies(lines: DataFrame) -> bool:
+    """Only lines with a position can be told to be copies."""
+    return "line_no" in lines.columns
+
+
+def _positioned(lines: DataFrame) -> DataFrame:
+    return lines if _has_copies(lines) else lines.withColumn("line_no", F.lit(None).cast("bigint"))
+
+
 def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
     # Copies of a line are identical rows, so a distinct over the line key and
     # any columns derived from the line keeps exactly one row per line.  It
@@ -76,8 +84,7 @@ def _one_per_line(df: DataFrame, copies: bool) -> DataFrame:
     # shuffle is partitioned by the line key alone (unique per line, so never
     # skewed), which also satisfies the distinct: rows are hashed on two
     # short columns, and no map-side table of whole rows is built to drop the
-    # few copies early.  Plain text files have no line numbers and no copies,
-    # so they skip it.
+    # few copies early.
     return df.repartition(*LINE_KEY).distinct() if copies else df
 
 
@@ -85,8 +92,9 @@ def split_statements(lines: DataFrame, copies: bool = True) -> DataFrame:
     """One row per statement line: file_name, line_no, subject, predicate and
     the object token exactly as written (brackets, quotes, escapes, suffix).
 
-    ``copies=False`` declares that no line was ingested twice (text files)."""
-    return _one_per_line(_statements(lines), copies)
+    ``copies=False`` keeps copies of a line, for callers whose result they
+    can't change and for lines that were made distinct before."""
+    return _one_per_line(_statements(lines), copies and _has_copies(lines))
 
 
 def classify_objects(statements: DataFrame) -> DataFrame:
@@ -104,7 +112,7 @@ def read_ntriples(
     that projection, so a query that needs only IRIs (edges, degrees)
     shuffles only those."""
     typed = classify_objects(_statements(lines)).select(*LINE_KEY, *columns)
-    return _one_per_line(typed, copies)
+    return _one_per_line(typed, copies and _has_copies(lines))
 
 
 def triples(lines: DataFrame, copies: bool = True, columns: Sequence[str] = tuple(TRIPLE_COLUMNS)) -> DataFrame:
@@ -127,8 +135,8 @@ def line_status_column() -> Column:
 
 def line_status(lines: DataFrame) -> DataFrame:
     """Every distinct line with ``status``: 'parsed', 'ignored' or 'bad'."""
-    statuses = lines.select(*LINE_KEY, "value", _status(F.col("value")).alias("status"))
-    return _one_per_line(statuses, copies=True)
+    statuses = _positioned(lines).select(*LINE_KEY, "value", _status(F.col("value")).alias("status"))
+    return _one_per_line(statuses, _has_copies(lines))
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -136,8 +144,8 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 
     Lines are classified before copies are removed, so only bad lines reach
     the de-duplicating shuffle."""
-    bad = lines.select(*LINE_KEY, "value").where(_status(F.col("value")) == "bad")
-    return _one_per_line(bad, copies=True)
+    bad = _positioned(lines).select(*LINE_KEY, "value").where(_status(F.col("value")) == "bad")
+    return _one_per_line(bad, _has_copies(lines))
 
 
 def validate_files(lines: DataFrame) -> DataFrame:

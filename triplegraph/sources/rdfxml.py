@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplegraph.model import TRIPLE_COLUMNS
-from triplegraph.sources.rdfxml_syntax import InvalidDocument, parse_document
+from triplegraph.sources.rdfxml_syntax import parse_document
 
 PARSED_SCHEMA = (
     "path string, length bigint, parsed boolean, error string, subject string, predicate string, "
@@ -47,7 +47,7 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, length, content in zip(batch["path"], batch["length"], batch["content"]):
             try:
                 found = parse_document(bytes(content))
-            except (ParseError, UnicodeDecodeError, InvalidDocument) as exc:
+            except (ParseError, ValueError, LookupError, RecursionError) as exc:
                 rows.append((path, length, False, f"{type(exc).__name__}: {exc}", *([None] * 6)))
                 continue
             rows.append((path, length, True, None, *([None] * 6)))
@@ -60,12 +60,17 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame.from_records(rows, columns=columns)
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Per document: one status row (``subject`` null) and one row per triple found.
 
     Blank-node subjects are already left out; duplicates within a document stay.
+    ``min_partitions`` spreads the documents of a listing that Spark reads as
+    fewer partitions, such as a small Parquet table.
     """
-    return documents.select("path", "length", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    listing = documents.select("path", "length", "content")
+    if min_partitions:
+        listing = listing.repartition(min_partitions)
+    return listing.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def document_triples(parsed: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ Spark tasks, one document at a time, and knows nothing about Spark.
 from __future__ import annotations
 
 import re
+import sys
 import xml.etree.ElementTree as ET
-from urllib.parse import urldefrag, urljoin
+from urllib.parse import urljoin, urlsplit
+from xml.sax.saxutils import escape
 
 from triplegraph.model import RDF_LANG_STRING, RDF_NS, RDF_TYPE, RDF_XML_LITERAL, XSD_STRING
 
@@ -25,6 +27,9 @@ _OLD = {"aboutEach", "aboutEachPrefix", "bagID"}
 _NOT_NODE = {RDF_NS + n for n in _CORE | _OLD | {"li"}}
 _NOT_PROPERTY = {RDF_NS + n for n in _CORE | _OLD | {"Description"}}
 _NOT_PROPERTY_ATTR = {RDF_NS + n for n in _CORE | _OLD | {"Description", "li"}}
+# Syntax attributes that may also be written without a namespace prefix.
+_UNPREFIXED = {"ID", "about", "resource", "parseType", "type"}
+_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
 _NCNAME = re.compile(r"^[A-Za-z_À-￿][\w.\-·À-￿]*$")
 
 
@@ -40,11 +45,29 @@ def _name(tag: str) -> str:
 
 
 def _resolve(base: str | None, ref: str) -> str:
-    if base is None:
-        return ref
-    if ref == "":
-        return urldefrag(base)[0]
-    return urljoin(base, ref)
+    """``ref`` against ``base`` by RFC 3986; an absolute IRI stays as written."""
+    try:
+        if _SCHEME.match(ref):
+            urlsplit(ref)
+            return ref
+        if base is None:
+            return ref
+        document = base.partition("#")[0]
+        if ref == "" or ref.startswith("#"):
+            return document + ref
+        # urljoin knows the rules but only for some schemes.
+        scheme, _, rest = document.partition(":")
+        joined = urljoin("http:" + rest, ref).partition(":")[2] if rest.startswith("/") else rest.rpartition("/")[0] + ref
+        return f"{scheme}:{joined}" + ("#" if ref.endswith("#") and "#" not in joined else "")
+    except ValueError as exc:
+        raise InvalidDocument(f"not an IRI: {ref!r}") from exc
+
+
+def _depth(root: ET.Element) -> int:
+    level, depth = [root], 0
+    while level:
+        level, depth = [child for el in level for child in el], depth + 1
+    return depth
 
 
 def _check_ncname(value: str) -> str:
@@ -95,7 +118,7 @@ class _Document:
         for key, value in el.attrib.items():
             if key.startswith("{" + XML_NS + "}"):
                 continue
-            iri = _name(key)
+            iri = RDF_NS + key if key in _UNPREFIXED else _name(key)
             if iri[len(RDF_NS):] in _CORE | _OLD and iri.startswith(RDF_NS):
                 syntax[iri[len(RDF_NS):]] = value
             else:
@@ -182,7 +205,7 @@ class _Document:
                     self.emit(cell, RDF_NS + "rest", obj)
                     obj = cell
             else:
-                inner = (el.text or "") + "".join(
+                inner = escape(el.text or "") + "".join(
                     ET.tostring(child, encoding="unicode") for child in children
                 )
                 obj = ("literal", inner, RDF_XML_LITERAL, None)
@@ -223,12 +246,14 @@ def parse_document(content: bytes, document_base: str | None = None) -> list[tup
     ``(subject, predicate, uri, value, datatype, lang)``; blank subjects are
     left out and blank objects have all four object fields None.
 
-    Raises ``ET.ParseError`` or ``UnicodeDecodeError`` for a document that is
-    not well-formed UTF-8 XML, and ``InvalidDocument`` for one that is not
-    valid RDF/XML.
+    Raises ``ET.ParseError``, ``ValueError`` or ``LookupError`` for a document
+    that is not well-formed UTF-8 XML (or declares an encoding that can't be
+    read), and ``InvalidDocument`` for one that is not valid RDF/XML.
     """
     content.decode("utf-8")
     root = ET.fromstring(content)
+    # Nested elements are nested calls, four at most for each.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 4 * _depth(root) + 1000))
     doc = _Document(document_base)
     base, lang = doc.scope(root, document_base, None)
     if _name(root.tag) == RDF_NS + "RDF":

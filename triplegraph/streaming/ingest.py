@@ -5,9 +5,9 @@ state in a checkpoint folder, and writes each micro-batch into its own
 ``batch=<id>`` folder of the output table with overwrite, so a batch replayed
 after a restart replaces its own output instead of adding to it.
 
-Repeated lines are removed with ``dropDuplicatesWithinWatermark`` on
-``(file_name, line_no)``: copies of a line share their arrival time, so the
-state only needs to live for the watermark delay.
+Repeated lines are removed by ``(file_name, line_no)``.  The keys seen stay in
+the state without a time limit: a file may land days after the others, and no
+line of it may be lost.  The state lies in RocksDB, on disk.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from triplegraph.operators.enrich import literal_triples
 from triplegraph.functions.terms import local_name
 from triplegraph.sources import ntriples, rdfxml
 
-DEFAULT_DEDUP_DELAY = "1 hour"
-
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Dump lines arriving as Parquet files, oldest file first."""
@@ -33,9 +31,9 @@ def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int
     )
 
 
-def distinct_lines(lines: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """Lines with later copies of the same (file_name, line_no) removed."""
-    return lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(ntriples.LINE_KEY)
+    return lines.dropDuplicates(ntriples.LINE_KEY)
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
