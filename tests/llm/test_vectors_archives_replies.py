@@ -22,6 +22,7 @@ def test_near_vectors_equal_brute_force(spark):
     centres = rng.normal(size=(60, 32))
     vectors = [centres[i % 60] + rng.normal(size=32) * (0.02 + 0.2 * (i % 7 == 0)) for i in range(400)]
     vectors += [centres[0] + rng.normal(size=32) * 0.05 for _ in range(300)]
+    vectors += [vectors[3]] * 40 + [rng.normal(size=32)] * 2
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [None, [0.0] * 32, [math.nan] * 32, [None] + [1.0] * 31, [math.inf] + [0.0] * 31, [1.0], []]
     rows += [(1000 + i, v) for i, v in enumerate(odd)]
@@ -35,6 +36,7 @@ def test_near_vectors_equal_brute_force(spark):
     found = sum(got[i].n_links for i in range(len(vectors)))
     assert all(got[i].n_links <= n for i, n in enumerate(linked.sum(axis=1)))
     assert found >= 0.98 * linked.sum()
+    assert (got[741].n_links, got[741].component_id) == (1, 740)
     for i in range(len(odd)):
         assert (got[1000 + i].n_links, got[1000 + i].component_id, got[1000 + i].kept) == (0, 1000 + i, True)
     for i, row in got.items():

@@ -4,7 +4,8 @@ A vector is described by its ``NEAREST`` most similar reference vectors (pivots)
 in order.  Similar vectors see the same pivots, so the index keeps, for every
 pivot, the list of vectors that have it among their first ``LISTED``.  Two vectors
 of a list that share at least ``SHARED`` pivots are candidates, and candidates are
-verified by their cosine in double precision.
+verified by their cosine in double precision.  Equal vectors form one class, which
+is listed and compared once and counts as many links as it has copies.
 
 A list is compared in square cells of bounded size, each by one step of a task.
 A pair that meets in several lists counts in the first of them only.  No pair
@@ -55,7 +56,7 @@ def unit_vectors(vectors: pd.Series, width: int | None = None) -> tuple[np.ndarr
             values = values / largest
             usable.append(values / np.linalg.norm(values))
             places.append(place)
-    return np.array(usable).reshape(len(usable), -1), np.array(places, int)
+    return np.array(usable).reshape(len(usable), -1 if usable else 0), np.array(places, int)
 
 
 def choose_pivots(sample: np.ndarray, most: int) -> np.ndarray:
@@ -131,46 +132,58 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 })
 
     rows = vectors.where("vec_id IS NOT NULL").select("vec_id", "embedding")
+    described = stored(
+        rows.mapInPandas(describe, "vec_id long, unit binary, seen array<int>").withColumn("digest", F.unhex(F.sha2("unit", 256))),
+        "described-vectors",
+    )
     index = stored(
-        rows.mapInPandas(describe, "vec_id long, unit binary, seen array<int>").select(
-            F.monotonically_increasing_id().alias("row"), "vec_id", "unit", "seen"
-        ),
+        described.groupBy("digest")
+        .agg(F.first("unit").alias("unit"), F.first("seen").alias("seen"), F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("row", F.monotonically_increasing_id()),
         "pivot-index",
     )
-    lists = index.select("row", "vec_id", "unit", "seen", F.explode(F.slice("seen", 1, LISTED)).alias("pivot"))
+    lists = index.select("row", "copies", "unit", "seen", F.explode(F.slice("seen", 1, LISTED)).alias("pivot"))
     parts = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
     cells = lists.join(F.broadcast(parts), "pivot").withColumn("part", own).select(
-        "pivot", "part", "row", "vec_id", "unit", "seen", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+        "pivot", "part", "row", "copies", "unit", "seen", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
 
     def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
         pivot, first, second = key
         units = np.frombuffer(b"".join(cell["unit"]), float).reshape(len(cell), -1)
         seen = np.stack(cell["seen"].to_numpy()).astype(np.int64)
-        part, rows, ids = cell["part"].to_numpy(), cell["row"].to_numpy(), cell["vec_id"].to_numpy()
+        part, rows, copies = cell["part"].to_numpy(), cell["row"].to_numpy(), cell["copies"].to_numpy()
         a, b = np.flatnonzero(part == first), np.flatnonzero(part == second)
         if not len(a) or not len(b):
-            return pd.DataFrame({"row": [], "vec_id": [], "links": [], "near": []})
+            return pd.DataFrame({"row": [], "links": [], "near": []})
         left, right = cell_pairs(units[a], units[b], seen[a], seen[b], pivot, cosine)
         left, right = a[left], b[right]
         once = rows[left] < rows[right] if first == second else slice(None)
         left, right = left[once], right[once]
-        links = np.bincount(left, minlength=len(cell)) + np.bincount(right, minlength=len(cell))
+        links = np.bincount(left, copies[right], len(cell)) + np.bincount(right, copies[left], len(cell))
         near = rows[_joined(len(cell), left, right)]
         found = links > 0
-        return pd.DataFrame({"row": rows[found], "vec_id": ids[found], "links": links[found], "near": near[found]})
+        return pd.DataFrame({"row": rows[found], "links": links[found].astype(np.int64), "near": near[found]})
 
     found = stored(
-        cells.groupBy("pivot", "first", "second").applyInPandas(compare, "row long, vec_id long, links long, near long"), "vector-links"
+        cells.groupBy("pivot", "first", "second").applyInPandas(compare, "row long, links long, near long"), "vector-links"
     )
     components = connected_components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
-    linked = found.groupBy("row", "vec_id").agg(F.sum("links").alias("n_links")).join(
-        components.withColumnRenamed("id", "row"), "row"
+    linked = (
+        index.select("row", "digest", "first_id", "copies")
+        .join(found.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+        .join(components.withColumnRenamed("id", "row"), "row", "left")
+        .select(
+            "digest", "first_id", F.coalesce("component", "row").alias("component"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
+        .where("n_links > 0")
     )
     named = stored(linked, "linked-vectors")
-    smallest = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    groups = named.join(smallest, "component").groupBy("vec_id").agg(
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    classes = named.join(smallest, "component").select("digest", "n_links", "component_id")
+    groups = described.select("vec_id", "digest").join(classes, "digest").groupBy("vec_id").agg(
         F.sum("n_links").alias("n_links"), F.min("component_id").alias("component_id")
     )
     return vectors.select("vec_id").join(groups, "vec_id", "left").select(
