@@ -130,8 +130,19 @@ def ambiguous_matches(matches: DataFrame) -> DataFrame:
     )
 
 
+# Letters that simple case folding maps elsewhere than to their lower case
+# (final sigma, long s, Greek and Cyrillic variants), and what they fold to.
+_VARIANTS = "µſͅςϐϑϕϖϰϱϵᲀᲁᲂᲃᲄᲅᲆᲇᲈẛι"
+_FOLDED = "μsισβθφπκρεвдосттъѣꙋṡι"
+
+
+def _fold_case(text):
+    # Lower-casing a whole word may end it in a final sigma, so variants go last.
+    return F.translate(F.lower(text), _VARIANTS, _FOLDED)
+
+
 def _fold(text):
-    return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
+    return _fold_case(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
 def unmatched_identifiers(triples: DataFrame, external_rows: DataFrame, identifier_property: str) -> DataFrame:
@@ -149,7 +160,7 @@ def unmatched_identifiers(triples: DataFrame, external_rows: DataFrame, identifi
     )
     names = subject_local_names(triples).select("local_name").distinct()
     unmatched = ids.join(names, ids.value == names.local_name, "left_anti")
-    folded = names.select(F.lower("local_name").alias("folded")).distinct().withColumn("near_match", F.lit(True))
+    folded = names.select(_fold_case(F.col("local_name")).alias("folded")).distinct().withColumn("near_match", F.lit(True))
     return unmatched.join(folded, _fold(unmatched.value) == folded.folded, "left").select(
         "item", "value", F.coalesce("near_match", F.lit(False)).alias("near_match")
     )

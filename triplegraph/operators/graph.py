@@ -112,18 +112,19 @@ def _transitions(edges: DataFrame, vertex_ids: DataFrame, partitions: int, hub_e
     Parallel edges fold into one weighted pair, computed once per run and
     hash-partitioned by (src, salt) like the salted ranks, so the per-step
     join moves only the ranks.  A source with more than ``hub_edges`` edges
-    spreads its pairs over ``n_salts`` keys by a hash of the target.
+    spreads its pairs over ``n_salts`` keys by a hash of the target.  The
+    repartition follows the join with the out-degrees directly, so adaptive
+    execution can split a hub there too.
     """
-    weighted = _weighted_edges(edges.select("src", "dst"), vertex_ids)
-    folded = weighted.groupBy("src", "dst").agg(
-        F.sum("weight").alias("weight"), F.max("out_degree").alias("out_degree")
-    )
+    folded = edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
+    inside = vertex_edges(folded, vertex_ids)
+    degree = inside.groupBy("src").agg(F.sum("n").alias("out_degree"))
     n_salts = F.ceil(F.col("out_degree") / F.lit(hub_edges)).cast("int")
-    return folded.select(
+    return inside.join(degree, "src").select(
         "src",
         F.pmod(F.xxhash64("dst"), n_salts).cast("int").alias("salt"),
         "dst",
-        "weight",
+        (F.col("n") / F.col("out_degree")).alias("weight"),
         n_salts.alias("n_salts"),
     ).repartition(partitions, "src", "salt")
 
