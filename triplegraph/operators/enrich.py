@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from triplegraph.functions.terms import classify_value, local_name, namespace
 from triplegraph.model import TRIPLE_COLUMNS
+from triplegraph.operators.components import connected_components
 from triplegraph.session import written
 
 Enrichment = Callable[[DataFrame], DataFrame]
@@ -176,3 +177,28 @@ def enriched_property_counts(new_triples: DataFrame) -> DataFrame:
         F.count("*").alias("n_subjects"),
         F.sum("n_iri").alias("n_iri"),
     )
+
+
+def canonical_names(triples: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per IRI that ``matches`` pairs (external_subject, subject): the name of its entity.
+
+    Pairs carry over through any chain.  Columns: id and canonical, the
+    smallest IRI of the entity that is a subject of ``triples``.
+    """
+    links = matches.select(F.col("external_subject").alias("a"), F.col("subject").alias("b"))
+    members = written(connected_components(links), "same-entities")
+    described = triples.select(F.col("subject").alias("id")).distinct()
+    names = members.join(described, "id", "left_semi").groupBy("component").agg(F.min("id").alias("canonical"))
+    return members.join(names, "component").select("id", "canonical")
+
+
+def merge_same_entities(triples: DataFrame, matches: DataFrame) -> DataFrame:
+    """``triples`` with every IRI of a matched entity replaced by its canonical one."""
+    triples = written(triples, "triples")
+    names = written(canonical_names(triples, matches), "canonical-names")
+    objects = names.select(F.col("id").alias("uri"), F.col("canonical").alias("object_name"))
+    subjects = names.select(F.col("id").alias("subject"), F.col("canonical").alias("subject_name"))
+    # Literals have no object to look up, so they stay out of that join.
+    links = triples.where("uri IS NOT NULL").join(objects, "uri", "left").withColumn("uri", F.coalesce("object_name", "uri"))
+    renamed = links.select(*TRIPLE_COLUMNS).unionByName(triples.where("uri IS NULL"))
+    return renamed.join(subjects, "subject", "left").withColumn("subject", F.coalesce("subject_name", "subject")).select(*TRIPLE_COLUMNS)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from triplegraph.operators.enrich import Enrichment, apply_enrichments
 from triplegraph.operators.subjects import DEFAULT_MAX_OBJECTS_PER_ROW, group_subjects
+from triplegraph.session import written
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,10 @@ def build_graph(
     enrichments: Iterable[Enrichment] = (),
     max_objects_per_row: int = DEFAULT_MAX_OBJECTS_PER_ROW,
 ) -> Graph:
-    """Vertices from grouped subjects (id, part, properties), edges from IRI objects."""
-    enriched = apply_enrichments(triples, enrichments)
+    """Vertices from grouped subjects (id, part, properties), edges from IRI objects.
+
+    The enriched triples are written once, as both are made from them."""
+    enriched = written(apply_enrichments(triples, enrichments), "graph-triples")
     return Graph(group_subjects(enriched, max_objects_per_row), graph_edges(enriched))
 
 

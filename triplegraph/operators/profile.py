@@ -74,3 +74,24 @@ def shared_local_names(triples: DataFrame) -> DataFrame:
         .agg(F.count("*").cast("int").alias("n_subjects"), F.array_sort(F.collect_list("subject")).alias("subjects"))
         .where(F.col("n_subjects") >= 2)
     )
+
+
+def compare_statements(dump: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Distinct statements of both sources about what the uploads describe.
+
+    Columns: those of a triple, in_dump and in_upload.  Only subjects and
+    predicates that the uploads use take part.
+    """
+    described = uploads.select("subject", "predicate").distinct()
+    marked = dump.join(described, ["subject", "predicate"], "left_semi").withColumn("upload", F.lit(False))
+    both = marked.unionByName(uploads.withColumn("upload", F.lit(True)))
+    return both.groupBy(*TRIPLE_COLUMNS).agg(F.bool_or(~F.col("upload")).alias("in_dump"), F.bool_or("upload").alias("in_upload"))
+
+
+def source_overlap(compared: DataFrame) -> DataFrame:
+    """Per subject and predicate: statements in both sources and in one only."""
+    return compared.groupBy("subject", "predicate").agg(
+        F.count_if(F.col("in_dump") & F.col("in_upload")).alias("n_shared"),
+        F.count_if(~F.col("in_dump")).alias("n_upload_only"),
+        F.count_if(~F.col("in_upload")).alias("n_dump_only"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from triplegraph.model import TYPE_PROPERTY
 from triplegraph.operators.subjects import with_property
+from triplegraph.session import written
 
 
 def subject_types(triples: DataFrame) -> DataFrame:
@@ -54,3 +55,44 @@ def extract_schema(triples: DataFrame) -> DataFrame:
 def type_counts(triples: DataFrame) -> DataFrame:
     """Subjects per inferred type, null type included."""
     return subject_types(triples).groupBy("type").agg(F.count("*").alias("n_subjects"))
+
+
+def type_links(triples: DataFrame, edges: DataFrame) -> DataFrame:
+    """How types link to each other: edges per source type, predicate and target type.
+
+    Edges are counted per target before they meet the targets' types, so a
+    resource that many edges point at is looked up a few times only.
+    """
+    types = written(subject_types(triples), "subject-types")
+    sources = types.select(F.col("subject").alias("src"), F.col("type").alias("source_type"))
+    targets = types.select(F.col("subject").alias("dst"), F.col("type").alias("target_type"))
+    per_target = edges.join(sources, "src").groupBy("source_type", "entity", "dst").agg(F.count("*").alias("n"))
+    return (
+        per_target.join(targets, "dst", "left")
+        .groupBy("source_type", F.col("entity").alias("predicate"), "target_type")
+        .agg(F.sum("n").alias("n_edges"))
+    )
+
+
+def schema_problems(triples: DataFrame, known: DataFrame) -> DataFrame:
+    """Properties of ``triples`` that don't fit the schema ``known`` (as ``extract_schema`` gives it).
+
+    One row per subject and property with the first problem that applies: the
+    subject's type is unknown, its type lacks the property, or the property
+    holds no literals there but does so here.
+    """
+    expected = known.select(F.col("type").alias("t"), F.col("property").alias("p"), F.col("has_literal").alias("literals"))
+    types = known.select(F.col("type").alias("known_type"), F.lit(True).alias("type_known")).distinct()
+    problem = (
+        F.when(F.col("type_known").isNull(), "unknown type")
+        .when(F.col("literals").isNull(), "unknown property")
+        .when(~F.col("literals") & F.col("has_literal"), "unexpected literal")
+    )
+    return (
+        property_kinds(triples)
+        .join(subject_types(triples), "subject")
+        .join(types, F.col("type").eqNullSafe(F.col("known_type")), "left")
+        .join(expected, F.col("type").eqNullSafe(F.col("t")) & (F.col("property") == F.col("p")), "left")
+        .select("subject", "type", "property", problem.alias("problem"))
+        .where("problem IS NOT NULL")
+    )

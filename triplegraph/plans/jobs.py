@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplegraph.model import TRIPLE_COLUMNS
-from triplegraph.operators import enrich, graph, schema, subjects
+from triplegraph.operators import enrich, graph, profile, schema, subjects
 from triplegraph.plans.tables import (
+    SUBJECT_IRI_PROPERTY,
     document_listing,
     dump_lines,
     dump_triples,
+    external_rows,
     member_links,
     members,
 )
-from triplegraph.session import work_path
+from triplegraph.session import work_path, written
 from triplegraph.sinks import graph_store
 from triplegraph.sources import csv as csv_source
 from triplegraph.sources import ntriples, rdfxml
@@ -80,9 +82,23 @@ def member_graph_report_job(
     ).json(documents_path).select("id", "name", "age", "in_degree", "pagerank")
 
 
-def store_vertex_table(triples: DataFrame, path: str) -> None:
+def store_vertex_table(
+    triples: DataFrame, path: str, max_objects_per_row: int = subjects.DEFAULT_MAX_OBJECTS_PER_ROW
+) -> None:
     """Group triples per subject and store the vertex table as Parquet."""
-    subjects.group_subjects(triples).write.mode("overwrite").parquet(path)
+    grouped = subjects.group_subjects(written(triples, "triples"), max_objects_per_row)
+    grouped.write.mode("overwrite").parquet(path)
+
+
+def reconcile_sources_job(dump: DataFrame, uploads: DataFrame, missing_path: str) -> DataFrame:
+    """Compare uploaded triples with the dump's, per subject and property.
+
+    Writes the statements that the dump lacks to ``missing_path``, ready to be
+    loaded, and returns how many statements the sources share and don't.
+    """
+    compared = written(profile.compare_statements(dump, written(uploads, "upload-triples")), "compared-triples")
+    compared.where(~F.col("in_dump")).select(*TRIPLE_COLUMNS).write.mode("overwrite").parquet(missing_path)
+    return profile.source_overlap(compared)
 
 
 # --- RDF/XML ---------------------------------------------------------------
@@ -144,7 +160,8 @@ def upsert_day(
     ).partitionBy("day").parquet(triples_path)
     stored = spark.read.schema(STORE_SCHEMA).parquet(triples_path).where(F.col("day") <= F.lit(day).cast("date"))
     touched = stored.where(F.col("day") == F.lit(day).cast("date")).select("subject").distinct()
-    rebuilt = subjects.group_subjects(subjects.subject_statements(stored.select(*TRIPLE_COLUMNS), touched))
+    statements = written(subjects.subject_statements(stored.select(*TRIPLE_COLUMNS), touched), "touched-triples")
+    rebuilt = subjects.group_subjects(statements)
     target = f"{vertices_root}/day={day}"
     if previous is None:
         merged = rebuilt
@@ -181,6 +198,13 @@ def group_subjects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return subjects.explode_vertices(spark.read.schema(VERTEX_SCHEMA).parquet(path))
 
 
+def hub_fragments(spark: SparkSession, tables_dir: str, max_objects_per_row: int = 100) -> DataFrame:
+    """Store the dump's vertex table with a small bound and show how its hubs are divided."""
+    path = work_path(spark, "vertices")
+    store_vertex_table(dump_triples(spark, tables_dir), path, max_objects_per_row)
+    return subjects.fragment_sizes(spark.read.schema(VERTEX_SCHEMA).parquet(path), max_objects_per_row)
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the dump's bad lines to a quarantine table and return it."""
     path = work_path(spark, "quarantine-lines")
@@ -207,6 +231,31 @@ def rdfxml_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema.extract_schema(found)
 
 
+def _upload_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # A listing of few large row groups would otherwise be parsed by few tasks.
+    return rdfxml.read_rdfxml(document_listing(spark, tables_dir), spark.sparkContext.defaultParallelism)
+
+
+def rdfxml_subject_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the uploads state about subjects that the external dump names by IRI."""
+    named = external_rows(spark, tables_dir).where(F.col("property") == SUBJECT_IRI_PROPERTY)
+    return subjects.subject_statements(_upload_triples(spark, tables_dir), named.select(F.col("value").alias("subject")))
+
+
+def check_uploads_against_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Properties of uploaded subjects that don't fit the dump's schema."""
+    t = dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype"), copies=False)
+    known = written(schema.extract_schema(written(t, "typed-triples")), "schema")
+    return schema.schema_problems(written(_upload_triples(spark, tables_dir), "upload-triples"), known)
+
+
+def reconcile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements that the uploads and the dump share, per subject and property."""
+    return reconcile_sources_job(
+        dump_triples(spark, tables_dir, copies=False), _upload_triples(spark, tables_dir), work_path(spark, "missing-statements")
+    )
+
+
 def combined_sources_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary of the vertices of the dump and the uploads together."""
     found = ingest_rdfxml(spark, document_listing(spark, tables_dir), work_path(spark, "quarantine-documents"))

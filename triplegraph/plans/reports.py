@@ -71,7 +71,8 @@ def subject_literals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (type, property): whether subjects of the type hold literals under it."""
-    return schema.extract_schema(dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype"), copies=False))
+    t = dump_triples(spark, tables_dir, ("subject", "predicate", "uri", "datatype"), copies=False)
+    return schema.extract_schema(written(t, "typed-triples"))
 
 
 def type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +123,17 @@ def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.in_degrees(graph.graph_edges(dump_triples(spark, tables_dir, EDGE_COLUMNS)))
 
 
+def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing edges per subject."""
+    return graph.out_degrees(graph.graph_edges(dump_triples(spark, tables_dir, EDGE_COLUMNS)))
+
+
+def type_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges per type of their source, predicate and type of their target."""
+    t = written(dump_triples(spark, tables_dir, EDGE_COLUMNS), "edge-triples")
+    return schema.type_links(t, graph.graph_edges(t))
+
+
 def most_referenced_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most referenced targets, ranked."""
     return graph.top_by(in_degrees(spark, tables_dir), "in_degree", "id", 100).select(
@@ -247,15 +259,33 @@ def enriched_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schema.extract_schema(_enriched(spark, tables_dir))
 
 
+def _enriched_edge_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge columns of the dump and of the facts that identifiers add, written once."""
+    step = enrich.identifier_enrichment(external_triples(spark, tables_dir))
+    enriched = enrich.apply_enrichments(dump_triples(spark, tables_dir, EDGE_COLUMNS), [lambda t: step(t).select(*EDGE_COLUMNS)])
+    return written(enriched, "enriched-triples")
+
+
+def enriched_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two PageRank steps with reset 0.01 after enrichment, where every link's target takes part."""
+    enriched = _enriched_edge_triples(spark, tables_dir)
+    edges = graph.graph_edges(enriched)
+    ids = enriched.select(F.col("subject").alias("id")).union(edges.select("dst")).distinct()
+    return graph.pagerank(graph.Graph(written(ids, "vertex-ids"), edges), 0.01, 2).vertices.select("id", "pagerank")
+
+
+def merge_same_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump with all IRIs of an entity, as identifiers tie them together, made one."""
+    return enrich.merge_same_entities(dump_triples(spark, tables_dir), match_entities(spark, tables_dir))
+
+
 def build_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vertex of the enriched graph: statements, out-degree and in-degree.
 
     The enriched triples are written once; statements and out-degree come from
     one aggregate over them, in-degree from another.
     """
-    step = enrich.identifier_enrichment(external_triples(spark, tables_dir))
-    enriched = enrich.apply_enrichments(dump_triples(spark, tables_dir, EDGE_COLUMNS), [lambda t: step(t).select(*EDGE_COLUMNS)])
-    enriched = written(enriched, "enriched-triples")
+    enriched = _enriched_edge_triples(spark, tables_dir)
     described = enriched.groupBy(F.col("subject").alias("id")).agg(
         F.count("*").alias("n_statements"), F.count("uri").alias("out_degree")
     )

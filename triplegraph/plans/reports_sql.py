@@ -37,6 +37,8 @@ SPLIT_STATEMENTS_SQL = f"WITH {_TRIPLES} SELECT file_name, line_no, subject, pre
 
 IN_DEGREES_SQL = f"WITH {_TRIPLES} SELECT uri AS id, count(*) AS in_degree FROM t WHERE uri IS NOT NULL GROUP BY uri"
 
+OUT_DEGREES_SQL = f"WITH {_TRIPLES} SELECT subject AS id, count(uri) AS out_degree FROM t GROUP BY subject HAVING count(uri) > 0"
+
 GRAPH_EDGES_SQL = f"WITH {_TRIPLES} SELECT subject AS src, uri AS dst, predicate AS entity FROM t WHERE uri IS NOT NULL"
 
 NAMED_SUBJECTS_SQL = f"WITH {_TRIPLES} SELECT DISTINCT subject FROM t WHERE NOT starts_with(subject, '_:')"
@@ -61,6 +63,11 @@ kinds AS (SELECT subject, property, bool_or(kind = 'literal') AS has_literal FRO
 SELECT types.type, kinds.property, bool_or(kinds.has_literal) AS has_literal
 FROM kinds JOIN types USING (subject) GROUP BY types.type, kinds.property"""
 
+TYPE_LINKS_SQL = f"""WITH {_TRIPLES}, {_TYPES}
+SELECT s.type AS source_type, t.predicate, o.type AS target_type, count(*) AS n_edges
+FROM t JOIN types s ON s.subject = t.subject LEFT JOIN types o ON o.subject = t.uri
+WHERE t.uri IS NOT NULL GROUP BY ALL"""
+
 PREDICATE_USAGE_SQL = f"""WITH {_TRIPLES}
 SELECT predicate, count(*) AS n_triples, count(DISTINCT subject) AS n_subjects,
        count(*) FILTER (WHERE kind = 'iri') AS n_iri, count(*) FILTER (WHERE kind = 'literal') AS n_literal,
@@ -219,6 +226,18 @@ r2 AS (SELECT v.id, 0.01 + 0.99 * coalesce(sum(r1.rank * w.weight), 0) AS rank
        FROM v LEFT JOIN w ON w.dst = v.id LEFT JOIN r1 ON r1.id = w.src GROUP BY v.id)
 SELECT id, rank AS pagerank FROM r2"""
 
+# After enrichment, where targets without statements are vertices too.
+ENRICHED_PAGERANK_SQL = f"""WITH {_TRIPLES}, {_EXTERNAL}, {_MATCHES},
+a AS (
+  SELECT subject, uri FROM t
+  UNION ALL
+  SELECT m.subject, x.uri FROM x JOIN m ON x.subject = m.external_subject),
+v AS (SELECT subject AS id FROM a UNION SELECT uri FROM a WHERE uri IS NOT NULL),
+w AS (SELECT subject AS src, uri AS dst, 1.0 / count(*) OVER (PARTITION BY subject) AS weight FROM a WHERE uri IS NOT NULL),
+r1 AS (SELECT v.id, 0.01 + 0.99 * coalesce(sum(0.01 * w.weight), 0) AS rank FROM v LEFT JOIN w ON w.dst = v.id GROUP BY v.id)
+SELECT v.id, 0.01 + 0.99 * coalesce(sum(r1.rank * w.weight), 0) AS pagerank
+FROM v LEFT JOIN w ON w.dst = v.id LEFT JOIN r1 ON r1.id = w.src GROUP BY v.id"""
+
 PAGERANK_EDGE_WEIGHTS_SQL = f"""WITH {_TRIPLES},
 v AS (SELECT DISTINCT subject AS id FROM t),
 e AS (SELECT subject AS src, uri AS dst, predicate AS entity FROM t WHERE uri IN (SELECT id FROM v))

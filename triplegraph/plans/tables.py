@@ -21,6 +21,8 @@ MEMBER_LINKS_SCHEMA = "src string, dst string, relationship string"
 
 # Property of the external dump that holds identifiers of input subjects.
 IDENTIFIER_PROPERTY = "http://ext.example.org/prop/P1"
+# Property of the external dump that holds full subject IRIs.
+SUBJECT_IRI_PROPERTY = "http://ext.example.org/prop/P7"
 
 
 def table_path(tables_dir: str, name: str) -> str:

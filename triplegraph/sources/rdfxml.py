@@ -93,6 +93,6 @@ def document_stats(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_rdfxml(documents: DataFrame) -> DataFrame:
+def read_rdfxml(documents: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Duplicate-free triples of a document listing; bad documents add nothing."""
-    return document_triples(parse_documents(documents))
+    return document_triples(parse_documents(documents, min_partitions))
