@@ -250,7 +250,8 @@ def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
     """For every row of ``documents`` (doc_id, text), its group of near copies.
 
     ``percent`` is the least Jaccard similarity of a link.  Columns: doc_id,
-    row_hash, n_shingles, component_id (the smallest id of the group), kept.
+    row_hash, n_shingles, component (the group itself; null for a text without
+    words), component_id (the smallest id of the group), kept.
     """
     described = stored(_described(documents, width), "described-texts")
     classes = stored(
@@ -269,25 +270,33 @@ def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         "component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     )
     return named.select(
-        "doc_id", "row_hash", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+        "doc_id", "row_hash", "n_shingles", "component", "component_id",
+        F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"),
     )
 
 
 def drop_near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """``documents`` with one document of each group, columns as given."""
     marks = stored(near_copy_groups(documents.select("doc_id", "text"), width, percent), "near-copies")
-    dropped = stored(marks.where("NOT kept").select(F.col("row_hash").alias("dropped")).distinct(), "dropped-texts")
-    left = documents.join(dropped, _row_hash() == F.col("dropped"), "left_anti")
-    # Rows that repeat the id that stays are copies too; such ids are rare.
-    repeated = stored(
-        marks.where("kept AND n_shingles > 0").groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"),
-        "repeated-ids",
+    # Where the smallest id of a group is repeated or null, several of its rows are marked as kept.
+    several = stored(
+        marks.where("kept AND component IS NOT NULL")
+        .groupBy("component").agg(F.min("row_hash").alias("first"), F.count(F.lit(1)).alias("rows"))
+        .where("rows > 1"),
+        "groups-kept-repeatedly",
+    )
+    others = marks.where("kept").join(several, "component").where("row_hash != first")
+    dropped = stored(
+        marks.where("NOT kept").select("row_hash").union(others.select("row_hash")).distinct().withColumnRenamed("row_hash", "dropped"),
+        "dropped-texts",
     )
-    if repeated.isEmpty():
+    left = documents.join(dropped, _row_hash() == F.col("dropped"), "left_anti")
+    if several.isEmpty():
         return left
-    known = F.col("doc_id").eqNullSafe(F.col("id"))
-    return left.join(repeated, known, "left_anti").unionByName(
-        left.join(repeated, known, "left_semi").dropDuplicates(["doc_id"])
+    # What is left of such a group are rows with the same id and text.
+    first = _row_hash() == F.col("first")
+    return left.join(several.select("first"), first, "left_anti").unionByName(
+        left.join(several.select("first"), first, "left_semi").dropDuplicates(["doc_id", "text"])
     )
 
 
