@@ -105,6 +105,15 @@ def test_quality_without_labels_is_undecided(spark):
     assert [r[0] for r in documents.select(quality.score_texts(F.col("text"), model)).collect()] == [0.5] * 3
 
 
+def test_repeated_ids_count_once_in_the_training_sample(spark, monkeypatch):
+    documents = spark.createDataFrame([(i, f"text {i} " * (j + 1)) for i in range(60) for j in range(5)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    samples = []
+    monkeypatch.setattr(quality, "fit_pu_model", lambda good, mixed, prior: samples.append((len(good), len(mixed))))
+    quality.learn_quality(documents, labels, positives=10, unlabelled=20)
+    assert samples == [(10, 20)]
+
+
 def _targets(sizes, weights=(3, 1, 2), budget=1.5, most=2):
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}

@@ -12,7 +12,7 @@ single unlabelled texts.  The model is logistic, over the characters a text is
 made of and how its words repeat.
 
 The fit uses at most ``POSITIVES`` trusted and ``UNLABELLED`` other texts, chosen
-by a hash of their ids; their features are all that reaches the driver.  Scores
+by a hash of their ids, one for each id; their features are all that reaches the driver.  Scores
 cover every text in whole.
 
 Defined cases: a null text scores as an empty one; ids labelled both good and
@@ -127,7 +127,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, positives: int = POSI
     prior = known.agg(F.avg("most")).first()[0]
     if prior is None:
         return fit_pu_model(np.empty((0, 0)), np.empty((0, 0)), 0.5)
-    others = documents.where(F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id")
+    others = documents.where(F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id").distinct()
     chosen = _some(known.where("most = 1").select("doc_id"), positives).withColumn("trusted", F.lit(True)).unionByName(
         _some(others, unlabelled).withColumn("trusted", F.lit(False))
     )
@@ -139,7 +139,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame, positives: int = POSI
     rows = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select("trusted", features("text").alias("features"))
+        .select("doc_id", "trusted", features("text").alias("features"))
+        .groupBy("doc_id", "trusted").agg(F.min("features").alias("features"))
         .toPandas()
     )
     width = len(text_features(""))
