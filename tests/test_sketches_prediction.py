@@ -39,6 +39,14 @@ def test_heavy_hitters_are_exact_and_complete(spark, data_dir):
     assert {i for i, n in exact.items() if n >= 1.1 * twentieth} <= set(got)
 
 
+def test_top_targets_of_a_flat_graph_are_complete(spark):
+    # 60,000 targets with two edges each, and 20 of them with a third one.
+    ids = spark.range(60_000).select(F.concat(F.lit("t"), "id").alias("dst"), "id")
+    edges = ids.union(ids).union(ids.where("id % 3000 = 7")).select("dst")
+    got = {r.id: r.in_degree_est for r in sketches.approx_top_referenced(edges, 20).collect()}
+    assert got == {f"t{i}": 3.0 for i in range(7, 60_000, 3000)}
+
+
 def test_type_proposals_on_held_out_subjects(spark, data_dir):
     t = dump_triples(spark, f"{data_dir}/sf0.01")
     types = schema.subject_types(t).where(F.col("type").isNotNull())

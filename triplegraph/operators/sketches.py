@@ -4,7 +4,8 @@ Distinct counts use mergeable HyperLogLog sketches (``hll_sketch_agg``), whose
 state is at most 2^lg_k small registers per group.  Heavy hitters come from a
 frequent-items sketch (``approx_top_k``) of fixed capacity; its candidates,
 a set of proven bounded size, are then counted exactly with a broadcast
-semi-join, so the reported counts carry no sketch error.
+semi-join, so the reported counts carry no sketch error.  Where the sketch can't
+rule out that it missed one of the most frequent values, all are counted.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from triplegraph.operators.graph import top_by
 # estimates stay well inside a few percent of the exact counts.
 DEFAULT_LG_K = 16
 
+# A frequent-items sketch is off by at most 3.5 * rows / slots, with at least
+# 4/3 slots for each tracked item, and leaves out values within twice that.
+_SKETCH_ERROR = 2 * 3.5 * 3 / 4
+
 
 def _estimate(column: str, lg_k: int):
     return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
@@ -55,17 +60,26 @@ def approx_top_values(
     """The k most frequent values of ``column``: ``(column, count)``.
 
     A frequent-items sketch tracking ``tracked`` items proposes ``candidates``
-    values; their counts are then taken exactly.  The sketch never misses a
-    value more frequent than about rows / tracked, and the candidate list has
-    at most ``candidates`` rows, so it is safe to broadcast.
+    values; their counts are then taken exactly.  The candidate list has at
+    most ``candidates`` rows, so it is safe to broadcast.  A value that isn't on
+    it is at most as frequent as the sketch's error allows, or as the last
+    candidate's estimate if the list is full.  Unless the k-th count is above
+    that, the counts of all values are taken.
     """
-    proposed = df.agg(F.expr(f"approx_top_k({column}, {candidates}, {tracked})").alias("top")).select(
-        F.explode("top").alias("t")
-    ).select(F.col("t.item").alias(column))
+    df = df.where(F.col(column).isNotNull())
+    found = df.agg(F.expr(f"approx_top_k({column}, {candidates}, {tracked})").alias("top"), F.count("*").alias("rows")).first()
+    proposed = df.sparkSession.createDataFrame([(t["item"],) for t in found["top"] or []], df.select(column).schema)
     exact = df.join(F.broadcast(proposed), column, "left_semi").groupBy(column).agg(
         F.count("*").alias("n")
     )
-    return top_by(exact, "n", column, k).select(column, "n")
+    top = top_by(exact, "n", column, k).select(column, "n")
+    rows = top.collect()
+    missed = _SKETCH_ERROR * found["rows"] / tracked
+    if len(found["top"] or []) >= candidates:
+        missed = max(missed, min(t["count"] for t in found["top"]))
+    if len(rows) == k and min(r["n"] for r in rows) > missed:
+        return df.sparkSession.createDataFrame(rows, top.schema)
+    return top_by(df.groupBy(column).agg(F.count("*").alias("n")), "n", column, k).select(column, "n")
 
 
 def approx_top_referenced(edges: DataFrame, k: int = 20) -> DataFrame:
