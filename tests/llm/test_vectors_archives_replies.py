@@ -78,6 +78,14 @@ def test_damaged_records_are_told():
     assert [p for _, p in problems(record(1, b"first") + b"no archive")] == [None, "compression"]
     assert problems(b"") == []
 
+    # Damaged on purpose: the header, the data and the checksum of a record in the middle.
+    before, middle, after = record(1, b"first"), record(2, np.random.default_rng(1).bytes(600_000)), record(3, b"third")
+    for place in (0, 40, 300_000, len(middle) - 6):
+        damaged = bytearray(middle)
+        damaged[place : place + 4] = bytes(b ^ 0xFF for b in damaged[place : place + 4])
+        found = problems(before + bytes(damaged) + after + before)
+        assert [found[0], *found[2:]] == [(1, None), (3, None), (1, None)] and found[1][1] == "compression"
+
 
 def test_no_pages_no_records(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")

@@ -1,9 +1,9 @@
 """WARC archives: written in tasks, read one record after another.
 
 Every record is a gzip member of its own, so a reader can start at any record
-and a damaged one doesn't spoil the file.  The reader inflates a file piece by
-piece, cuts the record by its Content-Length and compares the payload with the
-record's digest; it never holds more than one record.
+and a damaged one doesn't spoil the file: reading goes on at the next record.  The
+reader inflates a file piece by piece, cuts the record by its Content-Length and
+compares the payload with the record's digest; it never holds more than one record.
 
 Pages with equal payloads of at least ``LEAST_SHARED`` bytes are stored once: the
 one with the smallest id is a response, the others are revisits that refer to it
@@ -39,6 +39,10 @@ ARCHIVE_BYTES = 64 * 1024 * 1024
 _PIECE = 256 * 1024
 _COMPRESSION = 3
 
+# How a gzip member begins, and how much of it shows whether it is a record.
+_MEMBER = b"\x1f\x8b\x08"
+_START = 4096
+
 _END = b"\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -48,8 +52,16 @@ def _name(page_id) -> str:
 
 
 def _page_id(name: str | None) -> int | None:
-    digits = (name or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(digits) if digits else None
+    return _number((name or "").removeprefix("<urn:page:").removesuffix(">"))
+
+
+def _number(digits: str | None) -> int | None:
+    """A 64-bit number; None if it is missing or damaged."""
+    try:
+        number = int(digits or "")
+    except ValueError:
+        return None
+    return number if -(2**63) <= number < 2**63 else None
 
 
 def format_record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:
@@ -83,7 +95,8 @@ def parse_record(record: bytes) -> dict:
     """Fields and payload of one inflated record, with what is wrong with it."""
     head, _, rest = record.partition(_END)
     fields = _fields(head)
-    length = int(fields.get("content-length") or -1)
+    length = _number(fields.get("content-length"))
+    length = -1 if length is None else length
     http, _, payload = rest[: max(length, 0)].partition(_END)
     digest = (fields.get("warc-payload-digest") or "").removeprefix("sha256:")
     kind = fields.get("warc-type")
@@ -97,7 +110,7 @@ def parse_record(record: bytes) -> dict:
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": _page_id(fields.get("warc-refers-to")),
-        "payload_bytes": int(_fields(http).get("content-length") or 0),
+        "payload_bytes": _number(_fields(http).get("content-length")) or 0,
         "payload_digest": digest,
         "payload": payload if kind == "response" else None,
         "problem": problem,
@@ -105,21 +118,44 @@ def parse_record(record: bytes) -> dict:
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict]:
-    """The records of one archive, in order.  A broken member ends the archive."""
-    member, record, piece = zlib.decompressobj(31), [], stream.read(_PIECE)
+    """The records of one archive, in order; after a broken one, from the next on."""
+    piece = stream.read(_PIECE)
     while piece:
-        try:
-            record.append(member.decompress(piece))
-        except zlib.error:
-            yield parse_record(b"".join(record)) | {"problem": "compression"}
-            return
-        piece = member.unused_data
+        member, record, packed, problem = zlib.decompressobj(31), [], [], "cut off"
+        while piece and not member.eof:
+            packed.append(piece)
+            try:
+                record.append(member.decompress(piece))
+            except zlib.error:
+                problem = "compression"
+                break
+            piece = member.unused_data or stream.read(_PIECE)
         if member.eof:
             yield parse_record(b"".join(record))
-            member, record = zlib.decompressobj(31), []
-        piece = piece or stream.read(_PIECE)
-    if record:
-        yield parse_record(b"".join(record)) | {"problem": "cut off"}
+        else:
+            yield parse_record(b"".join(record)) | {"problem": problem}
+            # Damage can hide where the member ends, so the search begins inside it.
+            piece = _next_record(b"".join(packed)[1:], stream)
+
+
+def _next_record(data: bytes, stream: BinaryIO) -> bytes:
+    """What was read of an archive from its next record on; empty at its end."""
+    while True:
+        place = data.find(_MEMBER)
+        data = data[place:] if place >= 0 else data[-2:]
+        if place < 0 or len(data) < _START:
+            more = stream.read(_PIECE)
+            if more:
+                data += more
+                continue
+        if place < 0:
+            return b""
+        try:
+            if zlib.decompressobj(31).decompress(data[:_START], 5) == b"WARC/":
+                return data
+        except zlib.error:
+            pass
+        data = data[1:]
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
