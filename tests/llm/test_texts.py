@@ -82,6 +82,13 @@ def test_texts_without_letters_have_no_language(spark):
     assert list(nothing.identify(["words", None])["lang_pred"]) == ["und", "und"]
 
 
+def test_languages_with_a_single_text_are_learnt(spark):
+    rows = [(i, f"some words {i}", f"l{i}") for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learnable = {r.lang for r in frame.where(~languages.is_held_out(F.col("doc_id"))).collect()}
+    assert set(languages.learn_languages(frame).names) == learnable
+
+
 def test_quality_of_held_out_texts(spark, data_dir):
     scores = quality.quality_scores(spark, f"{data_dir}/sf0.01")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")

@@ -9,7 +9,8 @@ needs the fewest bits a character for the whole text.
 The models are learnt from about ``TEXTS`` texts of each language, chosen by a
 hash of their ids.  Another part of those texts, which no model counts, shows how
 many bits a character texts of that language need; a text that needs more than
-nearly all of them isn't ``accepted`` and has a lower score.
+nearly all of them isn't ``accepted`` and has a lower score.  A language with fewer
+than ``CALIBRATED`` texts is learnt from all of them, and has no such limit.
 
 Defined cases: a null text, or one without letters, is ``und`` with score 0; texts
 without a language aren't learnt from; if nothing can be learnt, all is ``und``; an
@@ -31,6 +32,7 @@ from triplegraph.llm.frames import read_table, stored
 
 ORDER = 4
 TEXTS = 3000
+CALIBRATED = 50
 UNKNOWN = "und"
 
 # Of the chosen texts, one in this many is kept for calibration.
@@ -179,9 +181,14 @@ def _chosen_texts(documents: DataFrame, texts: int) -> DataFrame:
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     shares = stored(known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(texts)) / F.count(F.lit(1))).alias("share")), "language-shares")
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    return known.join(shares, "lang").where(place < F.col("share") * 1_000_000).select(
-        "lang", "text", (place % _CALIBRATION == 0).alias("calibrate")
+    chosen = stored(
+        known.join(shares, "lang").where(place < F.col("share") * 1_000_000).select(
+            "lang", "text", (place % _CALIBRATION == 0).alias("calibrate"), F.col("text").rlike(r"\p{L}").alias("letters")
+        ),
+        "chosen-texts",
     )
+    enough = chosen.groupBy("lang").agg((F.count_if("letters") >= CALIBRATED).alias("enough"))
+    return chosen.join(F.broadcast(enough), "lang").select("lang", "text", (F.col("calibrate") & F.col("enough")).alias("calibrate"))
 
 
 def learn_languages(documents: DataFrame, texts: int = TEXTS) -> LanguageIdentifier:
