@@ -43,6 +43,14 @@ def test_near_vectors_equal_brute_force(spark):
         assert row.kept == (row.component_id == i) and row.component_id <= i
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(6)
+    usual, rare = rng.normal(size=(50, 16)), rng.normal(size=(3, 8))
+    rows = list(enumerate([*usual.tolist(), *rare.tolist(), *rare.tolist(), (rare[0] * 2 + 0.001).tolist()]))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [got[i] for i in range(50, 57)] == [(2, 50), (1, 51), (1, 52), (2, 50), (1, 51), (1, 52), (2, 50)]
+
+
 def test_no_vectors_no_groups(spark):
     assert near_vectors.near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -14,10 +14,11 @@ vectors hang together.
 
 Pivots come from at most ``SAMPLE`` vectors, chosen by hash, none close to
 another, so a large group of copies doesn't use them up; their number grows with
-the square root of the table up to ``PIVOTS``.
+the square root of the table up to ``PIVOTS``.  Vectors of each length have pivots
+and lists of their own.
 
-Defined cases: null and zero vectors, those with null or non-finite components,
-and those whose length isn't the usual one link with nothing; of rows that repeat
+Defined cases: null, empty and zero vectors, and those with null or non-finite
+components link with nothing; vectors of different lengths never link; of rows that repeat
 an id each is compared, and their links are added up; an empty table gives no rows.
 """
 
@@ -105,26 +106,35 @@ def _joined(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         labels = near
 
 
+def _pivots_by_length(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The pivots for every length that vectors have."""
+    length = F.size("embedding")
+    pivots = {}
+    for width, count in vectors.where(length > 0).groupBy(length).count().collect():
+        sample = (
+            vectors.where(length == width).orderBy(F.xxhash64("embedding"), "vec_id")
+            .limit(min(SAMPLE, 16 * int(count**0.5) + 16)).select("embedding").toPandas()
+        )
+        sampled, _ = unit_vectors(sample["embedding"], width)
+        if len(sampled):
+            pivots[width] = choose_pivots(sampled, min(PIVOTS, max(64, 2 * int(count**0.5))))
+    return pivots
+
+
 def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """For every row of ``vectors`` (vec_id, embedding), its links and its group.
 
     Columns: vec_id, n_links, component_id (the smallest id of the group), kept.
     """
-    spark = vectors.sparkSession
-    count = vectors.count()
-    sample = vectors.orderBy(F.xxhash64("embedding"), "vec_id").limit(min(SAMPLE, 16 * int(count**0.5) + 16)).select("embedding").toPandas()
-    lengths = [len(v) for v in sample["embedding"] if v is not None and len(v)]
-    width = max(set(lengths), key=lengths.count) if lengths else 0
-    sampled, _ = unit_vectors(sample["embedding"], width)
-    pivots = choose_pivots(sampled, min(PIVOTS, max(64, 2 * int(count**0.5)))) if len(sampled) else np.empty((0, width))
-    shared = spark.sparkContext.broadcast(pivots)
-    nearest = min(NEAREST, len(pivots))
+    shared = vectors.sparkSession.sparkContext.broadcast(_pivots_by_length(vectors))
 
     def describe(batches):
         for batch in batches:
-            units, places = unit_vectors(batch["embedding"], width)
-            if len(units) and nearest:
-                seen = np.argsort(-(units @ shared.value.T), axis=1, kind="stable")[:, :nearest]
+            for width in sorted({len(v) for v in batch["embedding"] if v is not None} & shared.value.keys()):
+                units, places = unit_vectors(batch["embedding"], width)
+                if not len(units):
+                    continue
+                seen = np.argsort(-(units @ shared.value[width].T), axis=1, kind="stable")[:, :NEAREST]
                 yield pd.DataFrame({
                     "vec_id": batch["vec_id"].to_numpy()[places],
                     "unit": [u.tobytes() for u in units],
@@ -142,15 +152,15 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()),
         "pivot-index",
     )
-    lists = index.select("row", "copies", "unit", "seen", F.explode(F.slice("seen", 1, LISTED)).alias("pivot"))
-    parts = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts"))
+    lists = index.select("row", "copies", "unit", "seen", F.octet_length("unit").alias("width"), F.explode(F.slice("seen", 1, LISTED)).alias("pivot"))
+    parts = lists.groupBy("width", "pivot").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
-    cells = lists.join(F.broadcast(parts), "pivot").withColumn("part", own).select(
-        "pivot", "part", "row", "copies", "unit", "seen", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    cells = lists.join(F.broadcast(parts), ["width", "pivot"]).withColumn("part", own).select(
+        "width", "pivot", "part", "row", "copies", "unit", "seen", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
     ).withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
 
     def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        pivot, first, second = key
+        _, pivot, first, second = key
         units = np.frombuffer(b"".join(cell["unit"]), float).reshape(len(cell), -1)
         seen = np.stack(cell["seen"].to_numpy()).astype(np.int64)
         part, rows, copies = cell["part"].to_numpy(), cell["row"].to_numpy(), cell["copies"].to_numpy()
@@ -167,7 +177,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return pd.DataFrame({"row": rows[found], "links": links[found].astype(np.int64), "near": near[found]})
 
     found = stored(
-        cells.groupBy("pivot", "first", "second").applyInPandas(compare, "row long, links long, near long"), "vector-links"
+        cells.groupBy("width", "pivot", "first", "second").applyInPandas(compare, "row long, links long, near long"), "vector-links"
     )
     components = connected_components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
     linked = (
