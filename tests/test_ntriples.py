@@ -35,6 +35,12 @@ BAD = [f"{S} {P} .", f'{S} {P} "open .', f'{S} {P} "x"@ .', f"{S} <> <http://e/o
 # Escapes that name no character: half a surrogate pair, or beyond the last code point.
 BAD += [f'{S} {P} "a{escape}b" .' for escape in ("\\uD800", "\\uDC00x", "\\UFFFFFFFF", "\\U00110000", "\\U0000D800")]
 
+# Line and paragraph separators beyond a line feed are no white space in this format.
+ENDINGS = ("\u0085", "\u2028", "\u2029")
+BAD += [f"{S} {P} {term}{end}" for end in ENDINGS for term in ("<http://e/o>", '"v"@en', "<http://e/o> .", "_:b1 .")]
+CASES += [(f"{S} {P} <http://e/o> . # note{end}", ("http://e/o", None, None, None)) for end in ENDINGS]
+IGNORED += [f"# note{end}" for end in ENDINGS]
+
 
 def _lines(spark, values):
     rows = [("f", i + 1, v) for i, v in enumerate(values)]

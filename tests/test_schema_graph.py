@@ -1,10 +1,12 @@
 """Grouping, schema inference and graph operators on small known graphs."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from triplegraph.operators import enrich, graph, profile, schema, subjects
+from triplegraph.operators import components, enrich, graph, profile, schema, subjects
 from triplegraph.sinks.graph_store import vertex_documents
 
 RDF = "http://www.w3.org/1999/02/22-rdf-syntax-ns#"
@@ -139,3 +141,45 @@ def test_salting_hub_sources_changes_no_rank(spark, data_dir, tmp_path):
     diff = converged.join(reference.withColumnRenamed("pagerank", "other"), "id")
     assert diff.count() == reference.count()
     assert diff.where(F.abs(F.col("pagerank") - F.col("other")) > 1e-6 * F.col("other")).count() == 0
+
+
+SKEW_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20kb",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20kb",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_the_edges_of_a_hub_source_are_split_over_tasks(spark):
+    n = 60_000
+    edges = spark.range(n, numPartitions=8).select(
+        F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(0)).cast("string").alias("src"), F.col("id").cast("string").alias("dst")
+    )
+    ids = spark.range(n).select(F.col("id").cast("string").alias("id"))
+    before = {key: spark.conf.get(key) for key in SKEW_CONF}
+    try:
+        for key, value in SKEW_CONF.items():
+            spark.conf.set(key, value)
+        for joined in (graph.pagerank_edge_weights(edges, ids), graph._transitions(edges, ids, 8, 1_000)):
+            assert joined.agg(F.count("*"), F.round(F.sum("weight"))).first() == (n, n // 3)
+            counted = joined.groupBy("dst").count()
+            counted.collect()
+            assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_components_take_few_rounds_whatever_the_order_of_ids(spark, monkeypatch):
+    ids = list(range(1_000))
+    random.Random(1).shuffle(ids)
+    written, tables = components.written, []
+    monkeypatch.setattr(components, "written", lambda frame, name: tables.append(name) or written(frame, name))
+    chain = [(f"{a:04}", f"{b:04}") for a, b in zip(ids, ids[1:])] + [("x", "y"), ("z", "y"), ("y", "x"), ("q", "q")]
+    found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(chain, "a string, b string")).collect()}
+    assert found == {f"{i:04}": "0000" for i in ids} | {"x": "x", "y": "x", "z": "x"}
+    # Two tables of least neighbours per round.
+    assert tables.count("least-neighbours") <= 2 * 20
+    assert components.connected_components(spark.createDataFrame([], "a string, b string")).collect() == []

@@ -15,6 +15,8 @@ from triplegraph.model import RDF_LANG_STRING, XSD_STRING
 # optional graph term, optional '.', optional comment.  Groups: subject,
 # predicate, object token.  Quantifiers are possessive so that literals tens of
 # thousands of characters long match in linear time without deep recursion.
+# The end is \z, as $ also matches before a final line or paragraph separator,
+# which would then stay behind in the object token.
 _IRI = r"<[^<>]++>"
 _BLANK = r"_:[^\s<\"#]*[^\s<\"#.]"
 # Escapes name code points up to 10FFFF; surrogates count only as a pair.
@@ -29,7 +31,7 @@ _LITERAL = r"\"(?:[^\"\\]++|" + _ESCAPE + r")*+\"(?:@[A-Za-z]++(?:-[A-Za-z0-9]++
 STATEMENT_PATTERN = (
     r"(?s)^\s*+<([^<>\x00]++)>\s*+<([^<>\x00]++)>\s*+("
     + _IRI + "|" + _BLANK + "|" + _LITERAL
-    + r")\s*+(?:" + _IRI + "|" + _BLANK + r")?\s*+\.?\s*+(?:#.*)?$"
+    + r")\s*+(?:" + _IRI + "|" + _BLANK + r")?\s*+\.?\s*+(?:#.*)?\z"
 )
 
 # Replacement that lays the three groups out behind and between NUL, a
@@ -39,7 +41,7 @@ TERMS_REPLACEMENT = "\u0000$1\u0000$2\u0000$3"
 
 # Lines that carry no statement and are skipped silently: empty or white
 # space only, comments, and statements about blank nodes.
-IGNORABLE_PATTERN = r"(?s)^\s*+(?:$|#|_:)"
+IGNORABLE_PATTERN = r"(?s)^\s*+(?:\z|#|_:)"
 
 # Pieces of an escaped literal: surrogate pairs written as two \u escapes,
 # single \u and \U code points, one-letter escapes, and plain runs.

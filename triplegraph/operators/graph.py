@@ -6,6 +6,9 @@ map-side.  PageRank iterates on ids alone: the edge weights are computed once
 and cached, and each step is one join of the edges to the current ranks plus
 one aggregate.  A hub source's edges are salted over several join keys and
 only its rank row is copied to each, so no task holds a hub's whole fan-out.
+What a hub's edges are joined with before that, vertex ids and out-degrees, is
+written first: adaptive execution splits a skewed join only if both of its sides
+come straight from a shuffle, which an aggregate on the join key doesn't.
 """
 
 from __future__ import annotations
@@ -93,15 +96,12 @@ def vertex_edges(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_edges(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
-    inside = vertex_edges(edges, vertex_ids)
-    degree = inside.groupBy("src").agg(F.count("*").alias("out_degree"))
-    return inside.join(degree, "src").withColumn("weight", F.lit(1.0) / F.col("out_degree"))
-
-
 def pagerank_edge_weights(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     """Edges between vertices with ``weight = 1 / out-degree`` of the source."""
-    return _weighted_edges(edges, vertex_ids).select(*edges.columns, "weight")
+    inside = written(vertex_edges(edges, written(vertex_ids.select("id"), "vertex-ids")), "vertex-edges")
+    degree = written(inside.groupBy("src").agg(F.count("*").alias("out_degree")), "out-degrees")
+    weight = (F.lit(1.0) / F.col("out_degree")).alias("weight")
+    return inside.join(degree, "src").select(*edges.columns, weight)
 
 
 # Edges per source vertex before its edges are spread over several join
@@ -115,13 +115,12 @@ def _transitions(edges: DataFrame, vertex_ids: DataFrame, partitions: int, hub_e
     Parallel edges fold into one weighted pair, computed once per run and
     hash-partitioned by (src, salt) like the salted ranks, so the per-step
     join moves only the ranks.  A source with more than ``hub_edges`` edges
-    spreads its pairs over ``n_salts`` keys by a hash of the target.  The
-    repartition follows the join with the out-degrees directly, so adaptive
-    execution can split a hub there too.
+    spreads its pairs over ``n_salts`` keys by a hash of the target.
+    ``vertex_ids`` is a table.
     """
     folded = edges.groupBy("src", "dst").agg(F.count("*").alias("n"))
-    inside = vertex_edges(folded, vertex_ids)
-    degree = inside.groupBy("src").agg(F.sum("n").alias("out_degree"))
+    inside = written(vertex_edges(folded, vertex_ids), "vertex-pairs")
+    degree = written(inside.groupBy("src").agg(F.sum("n").alias("out_degree")), "out-degrees")
     n_salts = F.ceil(F.col("out_degree") / F.lit(hub_edges)).cast("int")
     return inside.join(degree, "src").select(
         "src",
@@ -171,13 +170,16 @@ def pagerank(
     Returns the graph with ``pagerank`` on vertices and ``weight`` on edges.
     """
     n = _partitions(graph.edges)
-    ids = graph.vertices.select("id").distinct().repartition(n, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    ids = written(graph.vertices.select("id").distinct(), "vertex-ids")
     start = reset_probability if initial_rank is None else initial_rank
     transitions = _transitions(graph.edges, ids, n, hub_edges).persist(StorageLevel.MEMORY_AND_DISK)
     fanout = _fanout(transitions).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = ids.select("id", F.lit(float(start)).alias("rank"))
     for _ in range(max_iter):
         ranks = _step(transitions, fanout, ranks, ids, reset_probability)
+    ranks = written(ranks, "ranks")
+    transitions.unpersist()
+    fanout.unpersist()
     vertices = graph.vertices.join(ranks.withColumnRenamed("rank", "pagerank"), "id", "left")
     return Graph(vertices, pagerank_edge_weights(graph.edges, ids))
 
