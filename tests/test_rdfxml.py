@@ -116,3 +116,20 @@ def test_no_document_stops_the_others(spark):
     assert sorted(r.path for r in rdfxml.bad_documents(parsed).collect()) == ["encoding", "iri", "multibyte"]
     assert rdfxml.document_triples(parsed.where("path = 'deep'")).count() == 1
     assert rdfxml.document_triples(parsed.where("path = 'good'")).count() == 6
+
+
+def test_xml_literals_take_their_exclusive_canonical_form():
+    content = (
+        '<rdf:Description about="http://e/a" xmlns:q="http://e/q" xmlns:unused="http://e/u">'
+        '<d:first rdf:parseType="Literal"><b xmlns="http://e/x" z="1" a="&lt;">x<br/></b> and <q:i>y</q:i><!-- note --></d:first>'
+        '<d:plain>text</d:plain>'
+        '<d:second rdf:parseType="Literal"><q:i><d:n rdf:parseType="Literal">inner</d:n></q:i></d:second>'
+        '<d:none rdf:parseType="Literal"/></rdf:Description>'
+    )
+    values = {t[1].rpartition("/")[2]: t[3] for t in parse_document(_document("", content))}
+    assert values == {
+        "first": '<b xmlns="http://e/x" a="&lt;" z="1">x<br></br></b> and <q:i xmlns:q="http://e/q">y</q:i><!-- note -->',
+        "plain": "text",
+        "second": f'<q:i xmlns:q="http://e/q"><d:n xmlns:d="http://e/def/" xmlns:rdf="{RDF}" rdf:parseType="Literal">inner</d:n></q:i>',
+        "none": "",
+    }

@@ -232,8 +232,7 @@ def rdfxml_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upload_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # A listing of few large row groups would otherwise be parsed by few tasks.
-    return rdfxml.read_rdfxml(document_listing(spark, tables_dir), spark.sparkContext.defaultParallelism)
+    return rdfxml.read_rdfxml(document_listing(spark, tables_dir))
 
 
 def rdfxml_subject_statements(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,12 +64,13 @@ def parse_documents(documents: DataFrame, min_partitions: int | None = None) ->
     """Per document: one status row (``subject`` null) and one row per triple found.
 
     Blank-node subjects are already left out; duplicates within a document stay.
-    ``min_partitions`` spreads the documents of a listing that Spark reads as
-    fewer partitions, such as a small Parquet table.
+    A listing that Spark reads as fewer than ``min_partitions`` partitions (by
+    default the number of cores), such as a small Parquet table, is spread first.
     """
     listing = documents.select("path", "length", "content")
-    if min_partitions:
-        listing = listing.repartition(min_partitions)
+    wanted = min_partitions or documents.sparkSession.sparkContext.defaultParallelism
+    if not documents.isStreaming and listing.rdd.getNumPartitions() < wanted:
+        listing = listing.repartition(wanted)
     return listing.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 

@@ -13,7 +13,6 @@ import re
 import sys
 import xml.etree.ElementTree as ET
 from urllib.parse import urljoin, urlsplit
-from xml.sax.saxutils import escape
 
 from triplegraph.model import RDF_LANG_STRING, RDF_NS, RDF_TYPE, RDF_XML_LITERAL, XSD_STRING
 
@@ -76,9 +75,70 @@ def _check_ncname(value: str) -> str:
     return value
 
 
+class _XmlLiterals:
+    """Collects the content of properties with parseType="Literal", in document order.
+
+    A parser target: elements of a parsed tree have lost their prefixes, which the
+    exclusive canonical form of a literal keeps.
+    """
+
+    def __init__(self):
+        self.literals: list[str] = []
+        self.scope: list[tuple[str, str]] = []
+        self.writer = None
+        self.depth = 0
+
+    def start_ns(self, prefix: str, uri: str) -> None:
+        self.scope.append((prefix, uri))
+        if self.writer:
+            self.writer.start_ns(prefix, uri)
+
+    def end_ns(self, prefix: str) -> None:
+        self.scope.pop()
+
+    def start(self, tag: str, attributes: dict) -> None:
+        if self.writer:
+            self.depth += 1
+            self.writer.start(tag, attributes)
+            return
+        parse_type = attributes.get("{%s}parseType" % RDF_NS, attributes.get("parseType", "Resource"))
+        if parse_type not in ("Resource", "Collection"):
+            self.written: list[str] = []
+            self.writer = ET.C14NWriterTarget(self.written.append, with_comments=True)
+            for prefix, uri in dict(self.scope).items():
+                self.writer.start_ns(prefix, uri)
+            # The canonicaliser wants one root; its tags are cut off at the end.
+            self.writer.start("x", {})
+
+    def end(self, tag: str) -> None:
+        if self.writer and self.depth:
+            self.depth -= 1
+            self.writer.end(tag)
+        elif self.writer:
+            self.writer.end("x")
+            self.literals.append("".join(self.written)[len("<x>") : -len("</x>")])
+            self.writer = None
+
+    def data(self, text: str) -> None:
+        if self.writer:
+            self.writer.data(text)
+
+    def comment(self, text: str) -> None:
+        if self.writer:
+            self.writer.comment(text)
+
+    def pi(self, target: str, data: str) -> None:
+        if self.writer:
+            self.writer.pi(target, data)
+
+    def close(self) -> list[str]:
+        return self.literals
+
+
 class _Document:
-    def __init__(self, base: str | None):
+    def __init__(self, base: str | None, xml_literals: list[str]):
         self.base = base
+        self.xml_literals = iter(xml_literals)
         self.triples: list[tuple] = []
         self.blank_count = 0
         self.ids: set[str] = set()
@@ -205,10 +265,7 @@ class _Document:
                     self.emit(cell, RDF_NS + "rest", obj)
                     obj = cell
             else:
-                inner = escape(el.text or "") + "".join(
-                    ET.tostring(child, encoding="unicode") for child in children
-                )
-                obj = ("literal", inner, RDF_XML_LITERAL, None)
+                obj = ("literal", next(self.xml_literals), RDF_XML_LITERAL, None)
         elif children:
             if len(children) != 1 or set(syntax) - {"ID"} or attrs:
                 raise InvalidDocument("property element with several nodes or extra attributes")
@@ -254,7 +311,8 @@ def parse_document(content: bytes, document_base: str | None = None) -> list[tup
     root = ET.fromstring(content)
     # Nested elements are nested calls, four at most for each.
     sys.setrecursionlimit(max(sys.getrecursionlimit(), 4 * _depth(root) + 1000))
-    doc = _Document(document_base)
+    xml_literals = ET.XML(content, ET.XMLParser(target=_XmlLiterals())) if b"parseType" in content else []
+    doc = _Document(document_base, xml_literals)
     base, lang = doc.scope(root, document_base, None)
     if _name(root.tag) == RDF_NS + "RDF":
         if set(doc._split_attrs(root)[0]) or doc._split_attrs(root)[1]:
