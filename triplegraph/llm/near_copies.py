@@ -99,8 +99,8 @@ def _described(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _row_hash():
-    """Tells rows apart, also where ids are null or repeated."""
-    return F.xxhash64("doc_id", "text")
+    """Tells rows apart, also where ids are null or repeated: 128 bits, as 64 would collide in a large corpus."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("high"), F.xxhash64(F.lit(1), "doc_id", "text").alias("low"))
 
 
 def _shingle_sets(wanted: DataFrame, documents: DataFrame, width: int) -> DataFrame:
@@ -265,7 +265,8 @@ def near_copy_groups(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         "doc_id", "row_hash", "n_shingles", F.coalesce("component", "set_id").alias("component")
     )
     grouped = stored(rows, "grouped-texts")
-    smallest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    # Written first, so that adaptive execution can split the rows of a large group.
+    smallest = stored(grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest")), "smallest-ids")
     named = grouped.join(smallest, "component", "left").withColumn(
         "component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     )
@@ -290,14 +291,16 @@ def drop_near_copies(documents: DataFrame, width: int = SHINGLE_WORDS, percent:
         marks.where("NOT kept").select("row_hash").union(others.select("row_hash")).distinct().withColumnRenamed("row_hash", "dropped"),
         "dropped-texts",
     )
-    left = documents.join(dropped, _row_hash() == F.col("dropped"), "left_anti")
+    # Held in one column, so that no name of a document's columns can clash.
+    rows = documents.select(_row_hash().alias("row_hash"), F.struct("*").alias("document"))
+    left = rows.join(dropped, F.col("row_hash") == F.col("dropped"), "left_anti")
     if several.isEmpty():
-        return left
+        return left.select("document.*")
     # What is left of such a group are rows with the same id and text.
-    first = _row_hash() == F.col("first")
+    first = F.col("row_hash") == F.col("first")
     return left.join(several.select("first"), first, "left_anti").unionByName(
-        left.join(several.select("first"), first, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+        left.join(several.select("first"), first, "left_semi").dropDuplicates(["row_hash"])
+    ).select("document.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
