@@ -10,7 +10,9 @@ The models are learnt from about ``TEXTS`` texts of each language, chosen by a
 hash of their ids.  Another part of those texts, which no model counts, shows how
 many bits a character texts of that language need; a text that needs more than
 nearly all of them isn't ``accepted`` and has a lower score.  A language with fewer
-than ``CALIBRATED`` texts is learnt from all of them, and has no such limit.
+than ``CALIBRATED`` texts is learnt from all of them, and has no such limit.  The
+``LANGUAGES`` most frequent languages get a model, so that a column full of
+mistakes can't ask for any number of them.
 
 Defined cases: a null text, or one without letters, is ``und`` with score 0; texts
 without a language aren't learnt from; if nothing can be learnt, all is ``und``; an
@@ -33,6 +35,7 @@ from triplegraph.llm.frames import read_table, stored
 ORDER = 4
 TEXTS = 3000
 CALIBRATED = 50
+LANGUAGES = 500
 UNKNOWN = "und"
 
 # Of the chosen texts, one in this many is kept for calibration.
@@ -179,11 +182,14 @@ def is_held_out(doc_id: Column) -> Column:
 def _chosen_texts(documents: DataFrame, texts: int) -> DataFrame:
     """About ``texts`` rows of each language; calibrate marks a part of them."""
     known = documents.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
-    shares = stored(known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(texts)) / F.count(F.lit(1))).alias("share")), "language-shares")
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")).orderBy(F.col("texts").desc(), "lang").limit(LANGUAGES)
+    shares = stored(sizes.select("lang", F.least(F.lit(1.0), F.lit(float(texts)) / F.col("texts")).alias("share")), "language-shares")
+    # Two hashes: which texts are chosen mustn't decide which of them calibrate.
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+    calibrate = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(_CALIBRATION)) == 0
     chosen = stored(
-        known.join(shares, "lang").where(place < F.col("share") * 1_000_000).select(
-            "lang", "text", (place % _CALIBRATION == 0).alias("calibrate"), F.col("text").rlike(r"\p{L}").alias("letters")
+        known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select(
+            "lang", "text", calibrate.alias("calibrate"), F.col("text").rlike(r"\p{L}").alias("letters")
         ),
         "chosen-texts",
     )
