@@ -1,5 +1,6 @@
 """Tokens, languages, quality and source mixing on small made-up texts."""
 
+import hashlib
 import os
 import random
 
@@ -38,7 +39,7 @@ def test_automaton_of_a_small_merge_list():
     vocabulary = {t: i for i, t in enumerate(["a", "b", "a.", "b.", "aa", "ab.", "aaab."])}
     automaton = bpe_automaton.TokenAutomaton(vocabulary, [("a", "a"), ("a", "b."), ("aa", "ab.")], ".")
     names = list(vocabulary)
-    spelled = {w: [names[t] for t in automaton.encode(w)] for w in ("aaa", "aaab", "aab", "aaaab")}
+    spelled = {w: [names[t] for t in automaton.encode(w.encode())] for w in ("aaa", "aaab", "aab", "aaaab")}
     assert spelled == {"aaa": ["aa", "a."], "aaab": ["aaab."], "aab": ["aa", "b."], "aaaab": ["aa", "aa", "b."]}
 
 
@@ -165,3 +166,25 @@ def test_the_mixed_corpus_repeats_documents(spark):
     mixed = mixing.take_mix(frame)
     assert mixed.columns == frame.columns and mixed.count() == 75
     assert mixing.take_mix(frame.where("false")).count() == 0
+
+
+def test_digests_equal_those_of_the_tokenizers_library(spark, reference):
+    texts = [None, "", "One <|endoftext|> two, three's 45 ÉÀ ß", "x" * 5_000, "unbelievably internationalised"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in bpe_automaton.encoding_digests(frame).collect():
+        ids = reference.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        decoded = reference.decode(ids, skip_special_tokens=False)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
+def test_a_language_far_more_common_than_the_sample_is_learnt(spark):
+    words = spark.range(200_000).select(
+        F.col("id").alias("doc_id"),
+        F.when(F.col("id") % 1000 == 0, "der hund und die katze").otherwise("the dog and the cat").alias("text"),
+        F.when(F.col("id") % 1000 == 0, "de").otherwise("en").alias("lang"),
+    )
+    chosen = languages._chosen_texts(words, 100).groupBy("lang").agg(F.count("*").alias("n"), F.count_if("calibrate").alias("kept")).collect()
+    assert {r.lang for r in chosen} == {"de", "en"}
+    assert all(60 < r.n < 160 and 0 < r.kept < r.n / 2 for r in chosen)

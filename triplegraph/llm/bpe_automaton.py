@@ -12,7 +12,8 @@ arcs: per token the tables hold the tokens at its right edge (which of
 them a removal applies to when the token is read last) and at its left edge
 (whose removal also removes the token), each with the rank up to which it
 counts.  ``TokenAutomaton.follows`` looks an arc up in these tables and keeps the
-answer.
+answer.  The labels of the arcs are compiled into a second table, which a word is
+read through byte by byte, to find the tokens that may come next.
 
 Texts are split into words as the tokenizer file says (its special strings
 first, then normal form C, lower case and the split pattern).  A word is encoded
@@ -31,9 +32,11 @@ import hashlib
 import json
 import os
 import unicodedata
+from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +52,12 @@ WORDS_KEPT = 150_000
 LONGEST_KEPT = 100
 ARCS_KEPT = 150_000
 
+# What ends a word in the label table: a byte that UTF-8 never uses.
+WORD_END = b"\xff"
+NO_TOKEN = -1
+# Bytes that mostly decide which token comes next.
+WINDOW = 6
+
 # Tokens that a task gathers before it returns them.
 TOKENS_RETURNED = 1_000_000
 
@@ -61,12 +70,9 @@ def byte_characters() -> list[str]:
 
 
 class TokenAutomaton:
-    """Arc tables compiled from the vocabulary and merges of a tokenizer file."""
+    """Transition tables compiled from the vocabulary and merges of a tokenizer file."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
-        self.ids = vocabulary
-        self.word_end = word_end
-        self.longest = max(len(t.removesuffix(word_end)) for t in vocabulary)
         self.removed: dict[tuple[int, int], int] = {}
         never = len(merges)
         # Edge tables: (token, rank before which a removal still applies).
@@ -83,50 +89,100 @@ class TokenAutomaton:
             # The gadget removes the arc before it adds the merged one, so at
             # the left edge a removal of the same rank counts too ("aaa").
             self.left[merged] = ((merged, never), *((t, min(r, rank + 1)) for t, r in self.left[first]))
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
+        self._compile_labels(vocabulary, word_end)
+
+    def _compile_labels(self, vocabulary: dict[str, int], word_end: str) -> None:
+        """Tables that read the arc labels byte by byte.
+
+        A state is a prefix of labels, numbered so that state + byte is the key of
+        a transition.  ``longest`` names the longest token that a state's bytes
+        begin with, ``shorter`` the next shorter one of a token.
+        """
+        values = {character: byte for byte, character in enumerate(byte_characters())}
+        self.moves: dict[int, int] = {}
+        self.size = {}
+        before, spelled = {}, {}
+        for label, token in vocabulary.items():
+            symbols = bytes(values[c] for c in label.removesuffix(word_end))
+            self.size[token] = len(symbols)
+            path = [0]
+            for symbol in symbols + WORD_END * label.endswith(word_end):
+                path.append(self.moves.setdefault(path[-1] + symbol, (len(self.moves) + 1) * 256))
+            spelled[path[-1]] = token
+            before[token] = path[len(symbols) - 1]
+        self.longest = array("i", [NO_TOKEN])
+        for key, state in self.moves.items():
+            self.longest.append(spelled.get(state, self.longest[key // 256]))
+        self.shorter = {token: self.longest[state // 256] for token, state in before.items()}
+        self.windows: dict[bytes, int] = {}
 
     def follows(self, last: int, token: int) -> bool:
         """Is there an arc for ``token`` in the state that ``last`` leads to?"""
-        known = self.arcs.get((last, token))
-        if known is None:
-            removed = self.removed.get
-            known = not any(
-                (rank := removed((a, b))) is not None and rank < until_a and rank < until_b
-                for a, until_a in self.right[last]
-                for b, until_b in self.left[token]
-            )
-            if len(self.arcs) >= ARCS_KEPT:
-                self.arcs.clear()
-            self.arcs[last, token] = known
+        removed = self.removed.get
+        known = not any(
+            (rank := removed((a, b))) is not None and rank < until_a and rank < until_b
+            for a, until_a in self.right[last]
+            for b, until_b in self.left[token]
+        )
+        if len(self.arcs) >= ARCS_KEPT:
+            self.arcs.clear()
+        self.arcs[last << 32 | token] = known
         return known
 
-    def encode(self, word: str) -> list[int]:
-        """Token ids of one word, given in byte characters.
+    def read(self, word: bytes, start: int) -> int:
+        """The longest token that the rest of a word begins with.
+
+        Kept for the next ``WINDOW`` bytes, if no later byte can change it."""
+        moves, state = self.moves, 0
+        for place in range(start, len(word)):
+            following = moves.get(state + word[place])
+            if following is None:
+                break
+            state = following
+        token = self.longest[state // 256]
+        # A token without the mark of the word's end can't be the last one.
+        if following is None and place == len(word) - 1 and self.size.get(token) == place - start:
+            token = self.shorter[token]
+        if place - start < WINDOW:
+            if len(self.windows) >= ARCS_KEPT:
+                self.windows.clear()
+            self.windows[word[start : start + WINDOW]] = token
+        return token
+
+    def encode(self, word: bytes) -> list[int]:
+        """Token ids of one word.
 
         Follows the longest arc and steps back when it leads nowhere.  Each
         prefix has one path only, so a position left once needs no second visit.
         """
-        ids, arcs, follows, size = self.ids, self.arcs, self.follows, len(word)
+        arcs, size, shorter, windows, end = self.arcs, self.size, self.shorter, self.windows, len(word)
+        word += WORD_END
         tokens: list[int] = []
-        ends = [0]
         dead: set[int] = set()
-        start, end = 0, min(size, self.longest)
-        while start < size:
-            while end > start:
-                token = ids.get(word[start:end] if end < size else word[start:] + self.word_end)
-                if token is not None and end not in dead:
-                    if not tokens or (arcs.get((tokens[-1], token)) or follows(tokens[-1], token)):
+        start, last, token = 0, NO_TOKEN, None
+        while start < end:
+            if token is None:
+                token = windows.get(word[start : start + WINDOW])
+                if token is None:
+                    token = self.read(word, start)
+            while token != NO_TOKEN:
+                if not dead or start + size[token] not in dead:
+                    if last == NO_TOKEN:
+                        break
+                    known = arcs.get(last << 32 | token)
+                    if self.follows(last, token) if known is None else known:
                         break
-                end -= 1
-            if end > start:
+                token = shorter[token]
+            if token != NO_TOKEN:
                 tokens.append(token)
-                ends.append(end)
-                start, end = end, min(size, end + self.longest)
+                start += size[token]
+                last, token = token, None
             else:
                 dead.add(start)
-                tokens.pop()
-                end = ends.pop() - 1
-                start = ends[-1]
+                token = tokens.pop()
+                start -= size[token]
+                last, token = tokens[-1] if tokens else NO_TOKEN, shorter[token]
         return tokens
 
 
@@ -143,7 +199,6 @@ class Tokenizer:
         self.special = special
         self.special_strings = regex.compile("(" + "|".join(map(regex.escape, special)) + ")")
         self.labels = {i: t for t, i in (model["vocab"] | special).items()}
-        self.characters = byte_characters()
         self.known: dict[str, tuple[int, ...]] = {}
         self.known_pieces: dict[str, tuple[int, ...]] = {}
 
@@ -152,7 +207,7 @@ class Tokenizer:
         if tokens is None:
             if len(self.known) >= WORDS_KEPT:
                 self.known.clear()
-            tokens = tuple(self.automaton.encode("".join(map(self.characters.__getitem__, word.encode("utf-8")))))
+            tokens = tuple(self.automaton.encode(word.encode("utf-8")))
             if len(word) <= LONGEST_KEPT:
                 self.known[word] = tokens
         return tokens
@@ -160,13 +215,16 @@ class Tokenizer:
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Token ids of a part of a text that no word or special string crosses."""
         tokens: list[int] = []
-        for part in self.special_strings.split(piece):
+        for part in self.special_strings.split(piece) if self.special_strings.search(piece) else (piece,):
             if part in self.special:
                 tokens.append(self.special[part])
                 continue
             # Lower case by single characters: a final sigma stays a plain one.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self.words.findall(plain):
+            plain = part.lower() if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+            words = self.words.findall(plain)
+            if part is piece and len(words) == 1:
+                return self.encode_word(words[0])
+            for word in words:
                 tokens += self.encode_word(word)
         return tuple(tokens)
 
@@ -212,26 +270,27 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     """
     tokenizer = _shared(documents.sparkSession, path)
 
-    def returned(rows):
-        # An id that is missing must not turn the others into floats.
-        ids, lengths, tokens = zip(*rows)
-        return pd.DataFrame({"doc_id": pd.array(ids, dtype=object), "n_tokens": lengths, "token_ids": list(tokens)})
+    def returned(ids, tokens):
+        ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
+        arrays = [pa.array(ids, pa.int64()), pa.array(np.diff(ends), pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(tokens))]
+        return pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_tokens", "token_ids"])
 
     def encode(batches):
+        # Texts are taken out of a batch one by one, so that it isn't held twice.
         for batch in batches:
-            rows, size = [], 0
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_id = None if pd.isna(doc_id) else int(doc_id)
-                tokens = np.array(tokenizer.value.encode(text), dtype=np.int32)
-                rows.append((doc_id, len(tokens), tokens))
-                size += len(tokens)
+            ids, tokens, size = [], [], 0
+            for doc_id, text in zip(*batch.columns):
+                ids.append(doc_id.as_py())
+                tokens.append(np.array(tokenizer.value.encode(text.as_py()), dtype=np.int32))
+                size += len(tokens[-1])
                 if size >= TOKENS_RETURNED:
-                    yield returned(rows)
-                    rows, size = [], 0
-            if rows:
-                yield returned(rows)
+                    yield returned(ids, tokens)
+                    ids, tokens, size = [], [], 0
+            if ids:
+                yield returned(ids, tokens)
 
-    return documents.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, token_ids array<int>")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(encode, "doc_id long, n_tokens long, token_ids array<int>")
 
 
 def decode_tokens(encoded: DataFrame, path: str | None = None) -> DataFrame:
