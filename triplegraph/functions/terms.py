@@ -28,11 +28,16 @@ _ESCAPE = (
     rf"|U(?:0000(?![dD][89A-Fa-f])|000[1-9A-Fa-f]|0010){_HEX}{{4}})"
 )
 _LITERAL = r"\"(?:[^\"\\]++|" + _ESCAPE + r")*+\"(?:@[A-Za-z]++(?:-[A-Za-z0-9]++)*+|\^\^" + _IRI + r")?"
-STATEMENT_PATTERN = (
-    r"(?s)^\s*+<([^<>\x00]++)>\s*+<([^<>\x00]++)>\s*+("
+_REST = (
+    r"\s*+<([^<>\x00]++)>\s*+("
     + _IRI + "|" + _BLANK + "|" + _LITERAL
     + r")\s*+(?:" + _IRI + "|" + _BLANK + r")?\s*+\.?\s*+(?:#.*)?\z"
 )
+STATEMENT_PATTERN = r"(?s)^\s*+<([^<>\x00]++)>" + _REST
+
+# The same for lines whose subject may also be a blank node; the first group is
+# the subject as written, with its brackets or its '_:'.
+ANY_SUBJECT_PATTERN = r"(?s)^\s*+(<[^<>\x00]++>|_:[^\s<\"#\x00]*[^\s<\"#.\x00])" + _REST
 
 # Replacement that lays the three groups out behind and between NUL, a
 # character that the pattern does not allow in subject or predicate IRIs.  The

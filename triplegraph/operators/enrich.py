@@ -192,6 +192,25 @@ def canonical_names(triples: DataFrame, matches: DataFrame) -> DataFrame:
     return members.join(names, "component").select("id", "canonical")
 
 
+def apply_corrections(triples: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``triples`` after uploads that correct them.
+
+    ``uploads`` has the triple columns and, of the upload each triple is from, path
+    and modified_at.  Where uploads state anything under a subject's property, only
+    what the latest of them states there holds; of equally late ones, that with the
+    greatest path.  All other triples stay as they are.
+    """
+    pair = ["subject", "predicate"]
+    upload = F.struct("modified_at", "path")
+    uploads = written(uploads.select("modified_at", "path", *TRIPLE_COLUMNS).distinct(), "upload-triples")
+    # Written, so that the statements of a hub subject can be split over tasks.
+    latest = written(uploads.groupBy(*pair).agg(F.max(upload).alias("latest")), "corrected-properties")
+    holding = uploads.join(latest, pair).where(upload == F.col("latest"))
+    return triples.select(*TRIPLE_COLUMNS).join(latest.select(*pair), pair, "left_anti").select(*TRIPLE_COLUMNS).unionByName(
+        holding.select(*TRIPLE_COLUMNS)
+    )
+
+
 def merge_same_entities(triples: DataFrame, matches: DataFrame) -> DataFrame:
     """``triples`` with every IRI of a matched entity replaced by its canonical one."""
     triples = written(triples, "triples")

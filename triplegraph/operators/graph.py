@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplegraph.operators.components import connected_components
 from triplegraph.operators.enrich import Enrichment, apply_enrichments
 from triplegraph.operators.subjects import DEFAULT_MAX_OBJECTS_PER_ROW, group_subjects
 from triplegraph.session import written
@@ -104,6 +105,41 @@ def pagerank_edge_weights(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
     return inside.join(degree, "src").select(*edges.columns, weight)
 
 
+def separate_subgraphs(edges: DataFrame, vertex_ids: DataFrame) -> DataFrame:
+    """The parts of the graph that no chain of edges connects, in either direction.
+
+    Columns: id, part (the smallest id of the vertex's part), n_vertices (of the
+    part).  Edges to anything but vertices connect nothing.
+    """
+    ids = written(vertex_ids.select("id").distinct(), "vertex-ids")
+    links = vertex_edges(edges, ids).select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    parts = written(
+        ids.join(connected_components(links), "id", "left").select("id", F.coalesce("component", "id").alias("part")), "vertex-parts"
+    )
+    # Most vertices tend to lie in one part; its rows can be split over tasks.
+    sizes = written(parts.groupBy("part").agg(F.count("*").alias("n_vertices")), "part-sizes")
+    return parts.join(sizes, "part").select("id", "part", "n_vertices")
+
+
+def suggest_neighbours(follows: DataFrame, excluded: DataFrame, k: int = 10) -> DataFrame:
+    """For every source, the ``k`` vertices that most of its targets point at.
+
+    ``follows`` and ``excluded`` have the columns src and dst; what a vertex
+    follows already, itself, and the pairs in ``excluded`` are never suggested.
+    Columns: id, rank, suggested_id, n_shared (targets of id that point at it);
+    equal counts by suggested_id.
+    """
+    follows = written(follows.where("src != dst").select("src", "dst").distinct(), "follows")
+    onward = follows.select(F.col("src").alias("dst"), F.col("dst").alias("suggested_id"))
+    shared = follows.join(onward, "dst").where("src != suggested_id").groupBy(F.col("src").alias("id"), "suggested_id").agg(
+        F.count("*").alias("n_shared")
+    )
+    known = follows.union(excluded.select("src", "dst")).distinct().toDF("id", "suggested_id")
+    order = Window.partitionBy("id").orderBy(F.col("n_shared").desc(), "suggested_id")
+    ranked = shared.join(known, ["id", "suggested_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("id", "rank", "suggested_id", "n_shared")
+
+
 # Edges per source vertex before its edges are spread over several join
 # keys, so that no task of a PageRank step holds a hub's whole fan-out.
 DEFAULT_HUB_EDGES = 1_000_000

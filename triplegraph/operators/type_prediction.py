@@ -4,8 +4,9 @@ A Bernoulli naive Bayes model over property presence, trained on the typed
 subjects.  Training is two aggregates (subjects per type, subjects per
 (type, property)); scoring joins each untyped subject's properties to the
 per-(type, property) weights, so only types that share at least one property
-with a subject are ever scored for it.  No pair table of subjects and types
-is formed beyond those shared-property matches.
+with a subject are ever scored for it.  Subjects with the same properties get
+the same answer, so each set of properties is scored once, however many subjects
+carry it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from triplegraph.model import TYPE_PROPERTY
 from triplegraph.operators.schema import subject_types
 from triplegraph.operators.subjects import with_property
+from triplegraph.session import written
 
 
 def subject_features(triples: DataFrame) -> DataFrame:
@@ -80,31 +82,28 @@ def predict_types(triples: DataFrame, smoothing: float = 1.0) -> DataFrame:
     is the naive Bayes log-joint.  Subjects sharing no property with any typed
     subject get a null proposal.
     """
-    features = subject_features(triples)
-    types = subject_types(triples)
+    triples = written(triples.select("subject", "predicate", "uri"), "typed-triples")
+    features = written(subject_features(triples), "subject-properties")
+    types = written(subject_types(triples), "subject-types")
     constants, weights = train_type_model(features, types, smoothing)
-    untyped = features.join(types.where(F.col("type").isNull()).select("subject"), "subject", "left_semi")
-    sizes = untyped.groupBy("subject").agg(F.count("*").alias("n_properties"))
-    matched = untyped.join(weights, "property").groupBy("subject", "type").agg(
-        F.sum("weight").alias("matched_weight"), F.count("*").alias("n_matched")
+    untyped = types.where(F.col("type").isNull()).select("subject")
+    carried = features.join(untyped, "subject").groupBy("subject").agg(F.array_sort(F.collect_set("property")).alias("properties"))
+    carried = written(
+        untyped.join(carried, "subject", "left").select("subject", F.coalesce("properties", F.array().cast("array<string>")).alias("properties")),
+        "property-sets",
     )
-    scored = matched.join(sizes, "subject").join(constants, "type").select(
-        "subject",
-        "type",
-        (
-            F.col("base") + F.col("matched_weight")
-            + (F.col("n_properties") - F.col("n_matched")) * F.col("absent_weight")
-        ).alias("score"),
+    matched = (
+        carried.select("properties").distinct().select("properties", F.explode("properties").alias("property"))
+        .join(weights, "property").groupBy("properties", "type")
+        .agg(F.sum("weight").alias("matched_weight"), F.count("*").alias("n_matched"))
     )
-    best = scored.groupBy("subject").agg(F.max(F.struct("score", "type")).alias("best"))
-    everyone = types.where(F.col("type").isNull()).select("subject")
-    return (
-        everyone.join(best, "subject", "left")
-        .join(sizes, "subject", "left")
-        .select(
-            "subject",
-            F.col("best.type").alias("predicted_type"),
-            F.col("best.score").alias("score"),
-            F.coalesce("n_properties", F.lit(0)).alias("n_properties"),
-        )
+    score = F.col("base") + F.col("matched_weight") + (F.size("properties") - F.col("n_matched")) * F.col("absent_weight")
+    best = written(
+        matched.join(constants, "type").groupBy("properties").agg(F.max(F.struct(score.alias("score"), "type")).alias("best")), "best-types"
+    )
+    return carried.join(best, "properties", "left").select(
+        "subject",
+        F.col("best.type").alias("predicted_type"),
+        F.col("best.score").alias("score"),
+        F.size("properties").cast("bigint").alias("n_properties"),
     )

@@ -255,6 +255,13 @@ def reconcile_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def apply_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump's triples after the uploads have corrected them."""
+    listing = document_listing(spark, tables_dir)
+    parsed = rdfxml.parse_documents(listing).where(F.col("subject").isNotNull())
+    return enrich.apply_corrections(dump_triples(spark, tables_dir), parsed.join(listing.select("path", "modified_at"), "path"))
+
+
 def combined_sources_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary of the vertices of the dump and the uploads together."""
     found = ingest_rdfxml(spark, document_listing(spark, tables_dir), work_path(spark, "quarantine-documents"))
@@ -294,6 +301,14 @@ def incremental_vertex_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
     return incremental_vertex_upsert_job(spark, dump_lines(spark, tables_dir), work_path(spark, "upsert"))
 
 
+def suggest_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten members for each to follow, by how many they follow do so already."""
+    links = graph.vertex_edges(member_links(spark, tables_dir), members(spark, tables_dir))
+    blocks = links.where("relationship = 'blocks'")
+    either_way = blocks.select("src", "dst").union(blocks.select("dst", "src"))
+    return graph.suggest_neighbours(links.where("relationship = 'follow'"), either_way)
+
+
 def member_in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.in_degrees(member_links(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from triplegraph.model import TRIPLE_COLUMNS
 from triplegraph.operators import enrich, graph, profile, schema, sketches, subjects
 from triplegraph.plans.tables import (
+    BLANK_NODE_IRIS,
     IDENTIFIER_PROPERTY,
     dump_lines,
     dump_triples,
@@ -34,6 +35,11 @@ def read_ntriples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ntriples.read_ntriples(dump_lines(spark, tables_dir))
 
 
+def keep_blank_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dump with what it says about blank nodes, each under an IRI of its own."""
+    return ntriples.read_with_blank_nodes(dump_lines(spark, tables_dir), BLANK_NODE_IRIS)
+
+
 def split_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statement lines split into subject, predicate and raw object token."""
     return ntriples.split_statements(dump_lines(spark, tables_dir))
@@ -159,6 +165,12 @@ def dangling_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.dangling_edges(edges, ids)
 
 
+def separate_subgraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parts of the dump's graph that no link connects with each other."""
+    ids, edges = _dump_graph(spark, tables_dir)
+    return graph.separate_subgraphs(edges, ids)
+
+
 def pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two PageRank steps with reset 0.01 over the dump's graph."""
     ids, edges = _dump_graph(spark, tables_dir)

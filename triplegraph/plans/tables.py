@@ -24,6 +24,9 @@ IDENTIFIER_PROPERTY = "http://ext.example.org/prop/P1"
 # Property of the external dump that holds full subject IRIs.
 SUBJECT_IRI_PROPERTY = "http://ext.example.org/prop/P7"
 
+# Where the IRIs begin that blank nodes of the dump are given.
+BLANK_NODE_IRIS = "http://kb.example.org/.well-known/genid/"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplegraph.functions.terms import (
+    ANY_SUBJECT_PATTERN,
     IGNORABLE_PATTERN,
     STATEMENT_PATTERN,
     TERMS_REPLACEMENT,
@@ -50,7 +51,7 @@ def read_lines_text(spark: SparkSession, path: str) -> DataFrame:
 NUL = "\u0000"
 
 
-def _statements(lines: DataFrame) -> DataFrame:
+def _statements(lines: DataFrame, pattern: str = STATEMENT_PATTERN) -> DataFrame:
     """``(file_name, line_no, subject, predicate, token)`` per statement line.
 
     One regular-expression pass per line: the replacement starts with NUL only
@@ -59,7 +60,7 @@ def _statements(lines: DataFrame) -> DataFrame:
     filter on them can be pushed below it and evaluate the pattern again.
     """
     value = F.col("value")
-    marked = F.split(F.regexp_replace(value, STATEMENT_PATTERN, TERMS_REPLACEMENT), NUL, 4)
+    marked = F.split(F.regexp_replace(value, pattern, TERMS_REPLACEMENT), NUL, 4)
     split = _positioned(lines).select(*LINE_KEY, F.when(~value.startswith(NUL), marked).alias("parts"))
     parts = F.col("parts")
     matched = (F.size(parts) == 4) & (F.get(parts, 0) == "")
@@ -115,6 +116,29 @@ def read_ntriples(
     return _one_per_line(typed, copies and _has_copies(lines))
 
 
+def read_with_blank_nodes(lines: DataFrame, iri_prefix: str) -> DataFrame:
+    """Typed triples with their source position, in which blank nodes have IRIs.
+
+    Lines about blank nodes are read too.  A blank node's IRI is ``iri_prefix``, the
+    name of its file, '#' and its label, as labels hold within one file.
+    """
+
+    def named(term: Column) -> Column:
+        return F.concat(F.lit(iri_prefix), F.col("file_name"), F.lit("#"), F.substring(term, F.lit(3), F.length(term)))
+
+    subject, token = F.col("subject"), F.col("token")
+    statements = _statements(lines, ANY_SUBJECT_PATTERN)
+    uri, *literal = object_columns(token)
+    typed = statements.select(
+        *LINE_KEY,
+        F.when(subject.startswith("<"), F.substring(subject, F.lit(2), F.length(subject) - 2)).otherwise(named(subject)).alias("subject"),
+        "predicate",
+        F.when(token.startswith("_:"), named(token)).otherwise(uri).alias("uri"),
+        *literal,
+    )
+    return _one_per_line(typed, _has_copies(lines))
+
+
 def triples(lines: DataFrame, copies: bool = True, columns: Sequence[str] = tuple(TRIPLE_COLUMNS)) -> DataFrame:
     """The bag of triples of a dump, without source positions."""
     return read_ntriples(lines, copies, columns).select(*columns)
@@ -182,6 +206,7 @@ __all__ = [
     "read_lines_table",
     "read_lines_text",
     "read_ntriples",
+    "read_with_blank_nodes",
     "split_statements",
     "triples",
     "validate_files",
