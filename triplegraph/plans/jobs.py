@@ -25,7 +25,7 @@ from triplegraph.plans.tables import (
     members,
 )
 from triplegraph.session import work_path, written
-from triplegraph.sinks import graph_store
+from triplegraph.sinks import graph_store, search_documents as search
 from triplegraph.sources import csv as csv_source
 from triplegraph.sources import ntriples, rdfxml
 
@@ -205,6 +205,14 @@ def hub_fragments(spark: SparkSession, tables_dir: str, max_objects_per_row: int
     return subjects.fragment_sizes(spark.read.schema(VERTEX_SCHEMA).parquet(path), max_objects_per_row)
 
 
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write search documents with the names of linked entities; their texts read back."""
+    t = written(dump_triples(spark, tables_dir, copies=False), "triples")
+    path = work_path(spark, "search-documents")
+    search.write_search_documents(search.search_documents(written(search.search_texts(t), "search-texts")), path)
+    return search.read_search_texts(spark, path)
+
+
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the dump's bad lines to a quarantine table and return it."""
     path = work_path(spark, "quarantine-lines")

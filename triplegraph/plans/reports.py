@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplegraph.model import TRIPLE_COLUMNS
-from triplegraph.operators import enrich, graph, profile, schema, sketches, subjects
+from triplegraph.operators import enrich, graph, inference, patterns, profile, schema, sketches, subjects
 from triplegraph.plans.tables import (
     BLANK_NODE_IRIS,
+    FRIENDS_OF_CREATORS,
     IDENTIFIER_PROPERTY,
+    VOCABULARY_RULES,
     dump_lines,
     dump_triples,
     external_rows,
@@ -116,6 +118,21 @@ def shared_local_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.shared_local_names(dump_triples(spark, tables_dir, SUBJECT_COLUMNS, copies=False))
 
 
+def infer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements that the vocabulary implies and the dump leaves out."""
+    return inference.infer_statements(dump_triples(spark, tables_dir, copies=False), VOCABULARY_RULES)
+
+
+def match_graph_pattern(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works by a person who knows someone, with that someone's names."""
+    asked = {predicate for _, predicate, _ in FRIENDS_OF_CREATORS}
+    t = written(dump_triples(spark, tables_dir, copies=False).where(F.col("predicate").isin(asked)), "asked-triples")
+    return patterns.match_patterns(t, FRIENDS_OF_CREATORS).where("name.uri IS NULL").select(
+        "work", "person", "friend", F.col("name.value").alias("name"),
+        F.col("name.datatype").alias("name_datatype"), F.col("name.lang").alias("name_lang"),
+    )
+
+
 # --- edges and ranks -------------------------------------------------------
 
 

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplegraph.model import DOCUMENTS_SCHEMA, EXTERNAL_SCHEMA, TRIPLE_COLUMNS
+from triplegraph.model import DOCUMENTS_SCHEMA, EXTERNAL_SCHEMA, RDF_TYPE, TRIPLE_COLUMNS
 from triplegraph.operators.enrich import classify_values
+from triplegraph.operators.inference import Rule
 from triplegraph.sources.ntriples import read_lines_table, triples
 
 MEMBERS_SCHEMA = "id string, name string, age int, scores array<int>"
@@ -27,6 +28,28 @@ SUBJECT_IRI_PROPERTY = "http://ext.example.org/prop/P7"
 # Where the IRIs begin that blank nodes of the dump are given.
 BLANK_NODE_IRIS = "http://kb.example.org/.well-known/genid/"
 
+_DEF = "http://kb.example.org/def/"
+
+# What the vocabulary of the dump says about its classes and properties.
+VOCABULARY_RULES = [
+    Rule(("?x", RDF_TYPE, _DEF + "Person"), ("?x", RDF_TYPE, _DEF + "Agent")),
+    Rule(("?x", RDF_TYPE, _DEF + "Organization"), ("?x", RDF_TYPE, _DEF + "Agent")),
+    Rule(("?x", _DEF + "creator", "?y"), ("?x", _DEF + "relatedTo", "?y")),
+    Rule(("?x", _DEF + "creator", "?y"), ("?y", RDF_TYPE, _DEF + "Agent")),
+    Rule(("?x", _DEF + "relatedTo", "?y"), ("?y", _DEF + "relatedTo", "?x")),
+    Rule(("?x", _DEF + "hasMember", "?y"), ("?y", _DEF + "memberOf", "?x")),
+    Rule(("?x", _DEF + "memberOf", "?y"), ("?y", _DEF + "hasMember", "?x")),
+    Rule(("?x", "http://vocab.example.net/core/name", "?y"), ("?x", _DEF + "name", "?y")),
+]
+
+# Works by a person who knows someone, and what that someone is called.
+FRIENDS_OF_CREATORS = [
+    ("?work", _DEF + "creator", "?person"),
+    ("?person", RDF_TYPE, _DEF + "Person"),
+    ("?person", _DEF + "knows", "?friend"),
+    ("?friend", _DEF + "name", "?name"),
+]
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
