@@ -2,10 +2,12 @@
 
 A message names the message it replies to, so a discussion is a tree and every
 path from its root to a leaf is a possible conversation.  Iterative self-joins
-find the paths: each message first knows the one above it, and in every round it
-takes over what the highest known one knows, so paths double in length.  Branches
-are ranked by the mean score of their messages, and each chosen one becomes a
-text.
+measure the paths: each message first knows the one above it, and in every round it
+takes over what the highest known one knows, so it sees twice as far.  It keeps only
+the length and score of what lies between, never a list, so a round stores one short
+row per message however long the threads are.  Branches are ranked by the mean
+score of their messages.  Only for the chosen ones do the rounds, taken backwards,
+name the messages of the path, and each becomes a text.
 
 In the text a turn is ``<|role|>``, a line break, what was said and ``<|end|>``.
 Control strings inside what was said, also those of other common chat formats,
@@ -15,7 +17,9 @@ get a backslash after their first character (one more if they have some), which
 Defined cases: a null text is empty, a null role an empty role; a message whose
 parent is missing starts a tree of its own; messages that reply to each other in a
 circle, and those below, belong to no path and are left out; equal scores are
-ranked by the leaf's id; an empty table gives no rows.
+ranked by the leaf's id; rows that repeat a message's id count as one message, with
+the smallest parent and score and the smallest role and text, and those without an id
+are left out; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -67,56 +71,82 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
     )
 
 
-def reply_paths(messages: DataFrame) -> DataFrame:
-    """All root-to-leaf paths: conv_id, leaf and path (message ids, root first)."""
-    known = messages.select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"))
-    above = F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("up") == F.col("m"))
-    links = messages.select("conv_id", F.col("message_id").alias("leaf"), F.col("parent_id").alias("up"), F.array("message_id").alias("path"))
-    replies = links.where("up IS NOT NULL").join(known, above, "left").select("conv_id", "leaf", F.col("m").alias("up"), "path")
-    paths = stored(links.where("up IS NULL").union(replies), "reply-paths")
-    replied_to = paths.where("up IS NOT NULL").select(F.col("conv_id").alias("c"), F.col("up").alias("m")).distinct()
-    leaves = stored(
-        paths.select("conv_id", "leaf").join(
-            replied_to, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("leaf") == F.col("m")), "left_anti"
-        ),
-        "reply-leaves",
-    )
-    open_before, still_open = None, paths.where("up IS NOT NULL").count()
-    # A round always completes some path, unless only circles are left.
+def _is(message: str) -> Column:
+    """Whether the column names the message m of conversation c."""
+    return F.col("conv_id").eqNullSafe(F.col("c")) & (F.col(message) == F.col("m"))
+
+
+def _climb(messages: DataFrame) -> list[DataFrame]:
+    """What every message knows after each round, the first one included.
+
+    After round i, ``up`` is the message 2**i replies above, or null if the root is
+    nearer; ``length``, ``total`` and ``scored`` are the number of messages from here
+    to below ``up``, their scores' sum and how many have one.
+    """
+    links = messages.where("message_id IS NOT NULL").groupBy("conv_id", "message_id").agg(
+        F.min(F.struct("parent_id", "score")).alias("first")
+    ).select("conv_id", "message_id", F.col("first.parent_id").alias("up"), F.col("first.score").alias("score"))
+    links = stored(links, "reply-links")
+    known = links.select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"))
+    measures = [
+        F.lit(1).cast("long").alias("length"), F.coalesce("score", F.lit(0.0)).alias("total"),
+        F.col("score").isNotNull().cast("long").alias("scored"),
+    ]
+    replies = links.where("up IS NOT NULL").join(known, _is("up"), "left").select("conv_id", "message_id", F.col("m").alias("up"), *measures)
+    rounds = [stored(links.where("up IS NULL").select("conv_id", "message_id", "up", *measures).union(replies), "reply-rounds")]
+    open_before, still_open = None, rounds[0].where("up IS NOT NULL").count()
+    # A round always reaches some root, unless only circles are left.
     while still_open and still_open != open_before:
-        further = paths.select(
-            F.col("conv_id").alias("c"), F.col("leaf").alias("m"), F.col("up").alias("next"), F.col("path").alias("start")
+        seen = rounds[-1]
+        above = seen.select(
+            F.col("conv_id").alias("c"), F.col("message_id").alias("m"), F.col("up").alias("next"),
+            *[F.col(name).alias(f"more_{name}") for name in ("length", "total", "scored")],
         )
-        longer = paths.where("up IS NOT NULL").join(further, above).select(
-            "conv_id", "leaf", F.col("next").alias("up"), F.concat("start", "path").alias("path")
+        further = seen.where("up IS NOT NULL").join(above, _is("up")).select(
+            "conv_id", "message_id", F.col("next").alias("up"),
+            *[(F.col(name) + F.col(f"more_{name}")).alias(name) for name in ("length", "total", "scored")],
         )
-        paths = stored(paths.where("up IS NULL").union(longer), "reply-paths")
-        open_before, still_open = still_open, paths.where("up IS NOT NULL").count()
-    ends = leaves.select(F.col("conv_id").alias("c"), F.col("leaf").alias("m"))
-    return paths.where("up IS NULL").join(
-        ends, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("leaf") == F.col("m")), "left_semi"
-    ).select("conv_id", "leaf", "path")
+        rounds.append(stored(seen.where("up IS NULL").union(further), "reply-rounds"))
+        open_before, still_open = still_open, rounds[-1].where("up IS NOT NULL").count()
+    return rounds
 
 
-def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The messages of the best branches of each tree, by mean score.
+def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """The messages of the best branches of each tree, by mean score; None: of all.
 
     Columns: conv_id, rank, place (in the branch, from 0) and message_id.
     """
-    steps = stored(
-        reply_paths(messages).select("conv_id", "leaf", F.posexplode("path").alias("place", "message_id")), "branch-messages"
-    )
-    scores = messages.select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"), "score")
-    ranked = (
-        steps.join(scores, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("message_id") == F.col("m")))
-        .groupBy("conv_id", "leaf").agg(F.avg("score").alias("score"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.col("score").desc_nulls_last(), "leaf")))
-        .where(F.col("rank") <= branches)
-        .select(F.col("conv_id").alias("c"), F.col("leaf").alias("l"), "rank")
-    )
-    return steps.join(ranked, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("leaf") == F.col("l"))).select(
-        "conv_id", "rank", "place", "message_id"
+    rounds = _climb(messages)
+    replied_to = rounds[0].where("up IS NOT NULL").select(F.col("conv_id").alias("c"), F.col("up").alias("m")).distinct()
+    leaves = rounds[-1].where("up IS NULL").join(replied_to, _is("message_id"), "left_anti")
+    score = F.when(F.col("scored") > 0, F.col("total") / F.col("scored"))
+    best = Window.partitionBy("conv_id").orderBy(score.desc_nulls_last(), "message_id")
+    steps = leaves.withColumn("rank", F.row_number().over(best))
+    if branches is not None:
+        steps = steps.where(F.col("rank") <= branches)
+    steps = stored(steps.select("conv_id", "rank", (F.col("length") - 1).alias("place"), "message_id"), "reply-leaves")
+    # Each message found so far adds the one 2**i above it, so all are found once.
+    # After the last round only circles have something above.
+    for i, seen in reversed(list(enumerate(rounds[:-1]))):
+        jumps = seen.where("up IS NOT NULL").select(F.col("conv_id").alias("c"), F.col("message_id").alias("m"), "up")
+        here = F.struct("place", "message_id")
+        there = F.struct((F.col("place") - 2**i).alias("place"), F.col("up").alias("message_id"))
+        steps = steps.join(jumps, _is("message_id"), "left").select(
+            "conv_id", "rank", F.inline(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there)))
+        )
+    return steps
+
+
+def reply_paths(messages: DataFrame) -> DataFrame:
+    """All root-to-leaf paths: conv_id, leaf and path (message ids, root first).
+
+    ``messages`` needs no scores.
+    """
+    links = messages.select("conv_id", "message_id", "parent_id", F.lit(0.0).alias("score"))
+    paths = best_branches(links, branches=None).groupBy("conv_id", "rank").agg(
+        F.array_sort(F.collect_list(F.struct("place", "message_id"))).alias("steps")
     )
+    return paths.select("conv_id", F.element_at("steps.message_id", -1).alias("leaf"), F.col("steps.message_id").alias("path"))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -125,14 +155,13 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has conv_id, message_id, parent_id, role, text and score.
     Columns: conv_id, rank, formatted and loss_spans (start from 0, length).
     """
-    said = messages.select(
-        F.col("conv_id").alias("c"), F.col("message_id").alias("m"),
-        F.coalesce("role", F.lit("")).alias("role"), escape_text(F.coalesce("text", F.lit(""))).alias("body"),
-    )
+    said = messages.groupBy(F.col("conv_id").alias("c"), F.col("message_id").alias("m")).agg(
+        F.min(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))).alias("said")
+    ).select("c", "m", "said.role", escape_text(F.col("said.text")).alias("body"))
     head = F.concat(F.lit("<|"), _escape_role(F.col("role")), F.lit("|>\n"))
     turns = (
         best_branches(messages, branches)
-        .join(said, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("message_id") == F.col("m")))
+        .join(said, _is("message_id"))
         .withColumn("head", head)
         .withColumn("piece", F.concat("head", "body", F.lit("<|end|>\n")))
     )
