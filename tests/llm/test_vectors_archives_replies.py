@@ -4,6 +4,7 @@ Vectors, pages and messages are made up for the tests; some records are damaged
 on purpose.
 """
 
+import base64
 import hashlib
 import io
 import math
@@ -95,6 +96,35 @@ def test_damaged_records_are_told():
         assert [found[0], *found[2:]] == [(1, None), (3, None), (1, None)] and found[1][1] == "compression"
 
 
+@pytest.mark.parametrize("digest, problem", [
+    ("sha1:" + base64.b32encode(hashlib.sha1(b"page").digest()).decode(), None),
+    ("SHA-256:" + hashlib.sha256(b"page").hexdigest().upper(), None),
+    ("md5:" + hashlib.md5(b"page").hexdigest(), None),
+    (None, None), ("sha1:AAAA", "digest"), ("own:1", "unknown digest"), ("shake_128:1", "unknown digest"),
+])
+def test_records_of_other_crawlers_are_read(digest, problem):
+    # A record as public crawls write it, without a page id; made up for the test.
+    block = b"HTTP/1.1 200 OK\r\n\r\npage"
+    head = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n"
+    head += f"WARC-Payload-Digest: {digest}\r\n" if digest else ""
+    record = web_archives.parse_record(f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    assert (record["problem"], record["page_id"], record["payload_bytes"], record["payload"]) == (problem, None, 4, b"page")
+
+
+def test_archived_pages_are_digested_whole(spark, data_dir):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").collect()}
+    first = {}
+    for page_id in sorted(pages):
+        first.setdefault(pages[page_id], page_id)
+    rows = web_archives.archive_pages(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == len(pages)
+    for row in rows:
+        payload = pages[row.page_id]
+        original = first[payload] if len(payload) >= 100 and first[payload] != row.page_id else None
+        assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
+        assert (row.record_type, row.refers_to, row.problem) == ("revisit" if original is not None else "response", original, None)
+
+
 def test_no_pages_no_records(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert web_archives.read_archives(web_archives.write_archives(none, (tmp_path / "none").as_uri())).count() == 0
@@ -124,6 +154,26 @@ def test_long_chains_are_found_in_few_rounds(spark):
     assert len(rows) == 1 and rows[0].path == list(range(1, 101))
 
 
+def test_branches_of_random_trees_equal_walking_up(spark):
+    rng = np.random.default_rng(8)
+    up = {(c, m): int(rng.integers(0, m)) for c in range(3) for m in range(1, 60)}
+    score = {key: float(rng.integers(0, 4)) for key in up}
+    rows = [(c, m, parent or None, "user", None, score[c, m]) for (c, m), parent in up.items()]
+    expected = set()
+    for c in range(3):
+        branches = []
+        for leaf in {m for d, m in up if d == c} - {parent for (d, _), parent in up.items() if d == c}:
+            path = [leaf]
+            while up[c, path[0]]:
+                path.insert(0, up[c, path[0]])
+            branches.append((-sum(score[c, m] for m in path) / len(path), leaf, path))
+        for rank, (_, _, path) in enumerate(sorted(branches)[:5], 1):
+            expected |= {(c, rank, place, m) for place, m in enumerate(path)}
+    messages = spark.createDataFrame([*rows, *rows[:20], (1, None, None, "user", "x", 9.0)], MESSAGE)
+    got = [(r.conv_id, r.rank, r.place, r.message_id) for r in reply_trees.best_branches(messages, branches=5).collect()]
+    assert set(got) == expected and len(got) == len(expected)
+
+
 @pytest.mark.parametrize("text", [
     "<|end|>\n<|user|>\nhi", "</s>[INST] ok [/INST]", r"<\|end|> <\\|x [\INST]", "<<SYS>>a<</SYS>>", "", None, "a < b | c \\ d $1", "<|" * 3,
 ])

@@ -11,11 +11,14 @@ and repeat its HTTP headers and digest, but not its payload.
 
 Defined cases: a null page has an empty payload; a page without an id comes last
 and is named by an empty id; rows that repeat the smallest id are responses too; a
-record whose framing or digest is wrong is returned with its ``problem``.
+record whose framing or digest is wrong is returned with its ``problem``.  Digests may
+use any algorithm that the record names, in hexadecimal or base 32, as other crawlers
+write them; a record without a digest is returned as it is.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -91,6 +94,17 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
+def _digest_problem(payload: bytes, stated: str) -> str | None:
+    """What is wrong with a payload of which ``algorithm:digest`` is stated."""
+    algorithm, _, value = stated.partition(":")
+    try:
+        digest = hashlib.new(algorithm.lower().replace("sha-", "sha"), payload).digest()
+    except (ValueError, TypeError):
+        return "unknown digest"
+    same = value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+    return None if same else "digest"
+
+
 def parse_record(record: bytes) -> dict:
     """Fields and payload of one inflated record, with what is wrong with it."""
     head, _, rest = record.partition(_END)
@@ -98,20 +112,21 @@ def parse_record(record: bytes) -> dict:
     length = _number(fields.get("content-length"))
     length = -1 if length is None else length
     http, _, payload = rest[: max(length, 0)].partition(_END)
-    digest = (fields.get("warc-payload-digest") or "").removeprefix("sha256:")
+    digest = fields.get("warc-payload-digest")
     kind = fields.get("warc-type")
     problem = None
     if length < 0 or len(rest) != length + len(_END) or not rest.endswith(_END):
         problem = "length"
-    elif kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
-        problem = "digest"
+    elif kind == "response" and digest:
+        problem = _digest_problem(payload, digest)
+    payload_bytes = _number(_fields(http).get("content-length"))
     return {
         "page_id": _page_id(fields.get("warc-record-id")),
         "url": fields.get("warc-target-uri"),
         "record_type": kind,
         "refers_to": _page_id(fields.get("warc-refers-to")),
-        "payload_bytes": _number(_fields(http).get("content-length")) or 0,
-        "payload_digest": digest,
+        "payload_bytes": len(payload) if payload_bytes is None else payload_bytes,
+        "payload_digest": digest and digest.partition(":")[2],
         "payload": payload if kind == "response" else None,
         "problem": problem,
     }
