@@ -4,7 +4,8 @@ Two lines are equal when they match after stripping ASCII white space at both
 ends and lower-casing A-Z.  An equal line of at least ``LEAST_CHARACTERS``
 characters stays only in the document with the smallest id that holds it.
 
-Documents arrive in batches, in order of id; a later crawl is just another batch.
+Documents arrive in batches, in order of id; a later crawl is just another batch:
+``LineRuns.save`` notes where the runs lie and ``LineRuns.reopen`` goes on with them.
 The digests of all lines seen so far lie in sorted runs, bucketed by digest.  A
 batch is merged against the runs (anti-join), and what no run holds becomes a new
 run.  When a level has ``FAN_OUT`` runs, they are merged into one of the next
@@ -47,17 +48,48 @@ def _lines(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split(b"\n")
 
 
+_DOCUMENT = "struct<no_id: boolean, id: bigint>"
+
+
 class LineRuns:
-    """Sorted runs of the lines seen so far: digest and first document."""
+    """Sorted runs of the lines seen so far: digest and first document.
+
+    ``folder`` is where they lie; runs that are to be saved need one that stays.
+    """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
+        self.folder = (folder or work_path(spark, "line-runs")).rstrip("/")
         self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
+        self.paths: dict[str, str] = {}
+
+    def save(self, path: str) -> None:
+        """Write a table of the present runs, from which ``reopen`` goes on."""
+        runs = [(level, place, self.paths[name]) for level, names in enumerate(self.levels) for place, name in enumerate(names)]
+        table = self.spark.createDataFrame(runs, "level int, place int, path string").withColumn("buckets", F.lit(self.buckets))
+        table.coalesce(1).write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, path: str, folder: str) -> LineRuns:
+        """The runs that ``save`` noted; new ones will lie in ``folder``."""
+        runs = cls(spark, folder)
+        for row in spark.read.parquet(path).orderBy("level", "place").collect():
+            name = f"line_run_{uuid.uuid4().hex}"
+            spark.sql(
+                f"CREATE TABLE {name} (key BINARY, document {_DOCUMENT}) USING parquet "
+                f"CLUSTERED BY (key) SORTED BY (key) INTO {row.buckets} BUCKETS LOCATION '{row.path}'"
+            )
+            runs.buckets = row.buckets
+            runs.levels += [[] for _ in range(row.level + 1 - len(runs.levels))]
+            runs.levels[row.level].append(name)
+            runs.paths[name] = row.path
+        return runs
 
     def _write(self, lines: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
-        lines.write.bucketBy(self.buckets, "key").sortBy("key").option("path", work_path(self.spark, "line-run")).saveAsTable(name)
+        self.paths[name] = f"{self.folder}/{name}"
+        lines.write.bucketBy(self.buckets, "key").sortBy("key").option("path", self.paths[name]).saveAsTable(name)
         return name
 
     def add(self, lines: DataFrame) -> DataFrame:
@@ -97,11 +129,16 @@ class LineRuns:
 
 
 def _row_hash():
-    return F.xxhash64("doc_id", "text")
+    """Tells rows apart by 128 bits, as 64 would collide in a large corpus."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("high"), F.xxhash64(F.lit(1), "doc_id", "text").alias("low"))
+
 
+def repeated_lines(documents: DataFrame, batches: int = BATCHES, runs: LineRuns | None = None) -> DataFrame:
+    """Per row (its hash) of ``documents`` (doc_id, text), the keys of lines to drop.
 
-def repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Per row (its hash) of ``documents`` (doc_id, text), the keys of lines to drop."""
+    With ``runs`` of earlier crawls, lines that those hold are repeats too, and the
+    runs take in the new lines.  It is the caller who saves and closes them.
+    """
 
     @F.pandas_udf("array<binary>")
     def keys(text: pd.Series) -> pd.Series:
@@ -118,17 +155,21 @@ def repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
         ),
         "document-lines",
     )
-    runs = LineRuns(documents.sparkSession)
-    repeats = [stored(runs.add(lines.where(F.col("batch") == i).drop("batch")), "repeated-lines") for i in range(len(bounds) + 1)]
-    runs.close()
+    known = runs or LineRuns(documents.sparkSession)
+    try:
+        repeats = [stored(known.add(lines.where(F.col("batch") == i).drop("batch")), "repeated-lines") for i in range(len(bounds) + 1)]
+    finally:
+        if runs is None:
+            known.close()
     found = repeats[0]
     for more in repeats[1:]:
         found = found.unionByName(more)
     return found.groupBy("row").agg(F.collect_set("key").alias("dropped"))
 
 
-def keep_first_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``documents`` (doc_id, text) without lines that an earlier document holds.
+def keep_first_lines(documents: DataFrame, batches: int = BATCHES, runs: LineRuns | None = None) -> DataFrame:
+    """``documents`` (doc_id, text) without lines that an earlier document holds,
+    or an earlier crawl whose ``runs`` are given.
 
     Columns: doc_id, n_lines (before), n_dropped, text (the kept lines).
     """
@@ -143,7 +184,7 @@ def keep_first_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
             rows.append((len(lines), len(lines) - len(kept), b"\n".join(kept).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(rows, columns=["n_lines", "n_dropped", "text"])
 
-    dropped = stored(repeated_lines(documents, batches), "dropped-lines")
+    dropped = stored(repeated_lines(documents, batches, runs), "dropped-lines")
     return (
         documents.select("doc_id", "text", _row_hash().alias("row"))
         .join(dropped, "row", "left")
