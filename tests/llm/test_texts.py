@@ -113,6 +113,14 @@ def test_quality_without_labels_is_undecided(spark):
     assert [r[0] for r in documents.select(quality.score_texts(F.col("text"), model)).collect()] == [0.5] * 3
 
 
+def test_the_sample_is_what_sorting_all_ids_gives(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    chance = F.xxhash64("doc_id")
+    for most in (0, 50, 20_000):
+        expected = [r.doc_id for r in ids.orderBy(chance, "doc_id").limit(most).collect()]
+        assert [r.doc_id for r in quality._some(ids, most, 20_000).orderBy(chance, "doc_id").collect()] == expected
+
+
 def test_repeated_ids_count_once_in_the_training_sample(spark, monkeypatch):
     documents = spark.createDataFrame([(i, f"text {i} " * (j + 1)) for i in range(60) for j in range(5)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")

@@ -110,9 +110,15 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def _some(ids: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` ids, chosen by hash."""
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def _some(ids: DataFrame, most: int, count: int) -> DataFrame:
+    """At most ``most`` of about ``count`` distinct ids: those with the smallest hashes.
+
+    Hashes that are surely too large go first, so tasks have few ids to sort.
+    """
+    share, chance = (1.5 * most + 100) / max(count, 1), F.xxhash64("doc_id")
+    if share < 1:
+        ids = ids.where(chance < int(share * 2**64) - 2**63)
+    return ids.orderBy(chance, "doc_id").limit(most)
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame, positives: int = POSITIVES, unlabelled: int = UNLABELLED) -> QualityModel:
@@ -124,12 +130,13 @@ def learn_quality(documents: DataFrame, labels: DataFrame, positives: int = POSI
         .where("least = most")
     )
     # Labels are given to texts at random, so their share of good ones is the prior.
-    prior = known.agg(F.avg("most")).first()[0]
+    prior, trusted_ids = known.agg(F.avg("most"), F.sum("most")).first()
     if prior is None:
         return fit_pu_model(np.empty((0, 0)), np.empty((0, 0)), 0.5)
-    others = documents.where(F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id").distinct()
-    chosen = _some(known.where("most = 1").select("doc_id"), positives).withColumn("trusted", F.lit(True)).unionByName(
-        _some(others, unlabelled).withColumn("trusted", F.lit(False))
+    others = documents.where(F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id")
+    other_ids = others.agg(F.approx_count_distinct("doc_id")).first()[0]
+    chosen = _some(known.where("most = 1").select("doc_id"), positives, trusted_ids).withColumn("trusted", F.lit(True)).unionByName(
+        _some(others.distinct(), unlabelled, other_ids).withColumn("trusted", F.lit(False))
     )
 
     @F.pandas_udf("array<float>")
