@@ -1,16 +1,20 @@
 """Near-duplicate vectors through an index of pivot permutations.
 
-A vector is described by its ``NEAREST`` most similar reference vectors (pivots),
-in order.  Similar vectors see the same pivots, so the index keeps, for every
-pivot, the list of vectors that have it among their first ``LISTED``.  Two vectors
-of a list that share at least ``SHARED`` pivots are candidates, and candidates are
-verified by their cosine in double precision.  Equal vectors form one class, which
-is listed and compared once and counts as many links as it has copies.
-
-A list is compared in square cells of bounded size, each by one step of a task.
-A pair that meets in several lists counts in the first of them only.  No pair
-leaves its task: a cell returns how many links each of its vectors has, and which
-vectors hang together.
+A vector is described by its ``NEAREST`` most similar reference vectors (pivots).
+Similar vectors see the same pivots, so the index keeps lists of the vectors that
+have a pivot in common.  Two vectors of a list that share at least ``SHARED``
+pivots are candidates, and candidates are verified by their cosine in double
+precision.  Equal vectors form one class, which is listed and compared once and
+counts as many links as it has copies.
+
+Lists would grow with the table, and comparisons with its square.  So a list of
+more than ``LONG_LIST`` vectors is divided by a second pivot and, where that
+isn't enough, by further ones up to ``SHARED``.  This loses no candidate: pivots
+have a fixed order, candidates meet in the list of the first pivots that they
+share, and only there they count.  What is still long then, as a large group of
+similar vectors is, is compared in square cells of bounded size, each by one step
+of a task.  No pair leaves its task: a cell returns how many links each of its
+vectors has, and which vectors hang together.
 
 Pivots come from at most ``SAMPLE`` vectors, chosen by hash, none close to
 another, so a large group of copies doesn't use them up; their number grows with
@@ -36,9 +40,9 @@ from triplegraph.llm.frames import read_table, stored
 COSINE = 0.95
 SAMPLE = 8192
 PIVOTS = 1024
-NEAREST = 12
-LISTED = 4
-SHARED = 4
+NEAREST = 8
+SHARED = 3
+LONG_LIST = 512
 CELL_VECTORS = 2048
 
 # Pivots are less similar to each other than this.
@@ -61,36 +65,41 @@ def unit_vectors(vectors: pd.Series, width: int | None = None) -> tuple[np.ndarr
 
 
 def choose_pivots(sample: np.ndarray, most: int) -> np.ndarray:
-    """Vectors of the sample, in order, that aren't close to one chosen before."""
+    """Vectors of the sample that aren't close to each other, rarely near ones first.
+
+    Where these are fewer than ``NEAREST``, random directions are added.
+    """
     chosen = np.empty((0, sample.shape[1]))
-    for start in range(0, len(sample), 256):
-        for vector in sample[start : start + 256]:
-            if len(chosen) < most and not (chosen @ vector > _APART).any():
-                chosen = np.vstack([chosen, vector])
-    return chosen
+    for vector in sample:
+        if len(chosen) < most and not (chosen @ vector > _APART).any():
+            chosen = np.vstack([chosen, vector])
+    others = np.random.default_rng(0).normal(size=(max(0, NEAREST - len(chosen)), sample.shape[1]))
+    pivots = np.vstack([chosen, others / np.linalg.norm(others, axis=1)[:, None]])
+    uses = np.bincount(nearest_pivots(sample, pivots).ravel(), minlength=len(pivots))
+    return pivots[np.argsort(uses, kind="stable")]
+
 
+def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The numbers of the pivots nearest to each vector, in ascending order."""
+    return np.sort(np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :NEAREST], axis=1)
 
-def cell_pairs(a: np.ndarray, b: np.ndarray, seen_a: np.ndarray, seen_b: np.ndarray, pivot: int, cosine: float):
-    """Places of linked pairs between two blocks of a pivot's list.
 
-    ``seen_a`` and ``seen_b`` hold the nearest pivots of each vector, in order.
+def cell_pairs(a: np.ndarray, b: np.ndarray, seen_a: np.ndarray, seen_b: np.ndarray, key: np.ndarray, cosine: float):
+    """Places of linked pairs between two blocks of the list of the pivots ``key``.
+
+    ``seen_a`` and ``seen_b`` hold the nearest pivots of each vector.  A pair
+    belongs to the list if the first pivots that it shares are those of the key.
     """
-    pivots = int(max(seen_a.max(), seen_b.max())) + 1
-    marks_a = np.zeros((len(a), pivots), np.float32)
-    marks_b = np.zeros((len(b), pivots), np.float32)
-    np.put_along_axis(marks_a, seen_a, 1, axis=1)
-    np.put_along_axis(marks_b, seen_b, 1, axis=1)
-    least = min(SHARED, seen_a.shape[1])
-    candidates = marks_a @ marks_b.T >= least
-    left, right = np.nonzero(candidates & (a @ b.T >= cosine))
-    # The pair belongs to the smallest pivot in whose list both are.
-    listed_a, listed_b = np.sort(seen_a[:, :LISTED], axis=1), seen_b[:, :LISTED]
-    first = np.full(len(left), pivots)
-    for column in listed_a.T:
-        common = (listed_b[right] == column[left][:, None]).any(axis=1)
-        first = np.where(common, np.minimum(first, column[left]), first)
-    own = first == pivot
-    return left[own], right[own]
+    pivots, columns = np.unique(np.concatenate([seen_a, seen_b]), return_inverse=True)
+    marks = np.zeros((len(a) + len(b), len(pivots)), np.float32)
+    np.put_along_axis(marks, columns.reshape(len(marks), -1), 1, axis=1)
+    marks_a, marks_b = marks[: len(a)], marks[len(a) :]
+    up_to_key = np.searchsorted(pivots, key[-1], "right")
+    first = marks_a[:, :up_to_key] @ marks_b[:, :up_to_key].T == len(key)
+    if not first.any():
+        return np.empty(0, int), np.empty(0, int)
+    candidates = first & (marks_a @ marks_b.T >= SHARED)
+    return np.nonzero(candidates & (a @ b.T >= cosine))
 
 
 def _joined(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -121,6 +130,40 @@ def _pivots_by_length(vectors: DataFrame) -> dict[int, np.ndarray]:
     return pivots
 
 
+def _under_next_pivot(entries: DataFrame, depth: int) -> DataFrame:
+    """Every entry of a list under each pivot that may be the next one shared.
+
+    A pair with ``SHARED`` common pivots has enough of them left behind the
+    ``depth``-th, so that one is never among a vector's last.
+    """
+    last = NEAREST - SHARED + depth
+    return entries.select(
+        "width", "row", "seen", "key", "place", F.posexplode(F.slice("seen", F.col("place") + 1, F.lit(last) - F.col("place")))
+    ).select(
+        "width", "row", "seen", F.concat("key", F.array("col")).alias("key"), (F.col("place") + F.col("pos") + 1).alias("place")
+    )
+
+
+def pivot_lists(described: DataFrame) -> DataFrame:
+    """The lists in which vectors meet, by the pivots that their members share.
+
+    ``described`` has the columns row, width and seen.  Columns: width, key (the
+    shared pivots), row.
+    """
+    whole = described.withColumns({"key": F.array().cast("array<int>"), "place": F.lit(0)})
+    lists = stored(_under_next_pivot(whole, 1), "pivot-lists")
+    finished = []
+    for depth in range(2, SHARED + 1):
+        long = stored(lists.groupBy("width", "key").count().where(F.col("count") > LONG_LIST), "long-lists")
+        if long.isEmpty():
+            break
+        finished.append(lists.join(long, ["width", "key"], "left_anti"))
+        lists = stored(_under_next_pivot(lists.join(long, ["width", "key"], "left_semi"), depth), "pivot-lists")
+    for others in finished:
+        lists = lists.unionByName(others)
+    return lists.select("width", "key", "row")
+
+
 def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """For every row of ``vectors`` (vec_id, embedding), its links and its group.
 
@@ -134,7 +177,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 units, places = unit_vectors(batch["embedding"], width)
                 if not len(units):
                     continue
-                seen = np.argsort(-(units @ shared.value[width].T), axis=1, kind="stable")[:, :NEAREST]
+                seen = nearest_pivots(units, shared.value[width])
                 yield pd.DataFrame({
                     "vec_id": batch["vec_id"].to_numpy()[places],
                     "unit": [u.tobytes() for u in units],
@@ -152,22 +195,29 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id()),
         "pivot-index",
     )
-    lists = index.select("row", "copies", "unit", "seen", F.octet_length("unit").alias("width"), F.explode(F.slice("seen", 1, LISTED)).alias("pivot"))
-    parts = lists.groupBy("width", "pivot").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")
-    cells = lists.join(F.broadcast(parts), ["width", "pivot"]).withColumn("part", own).select(
-        "width", "pivot", "part", "row", "copies", "unit", "seen", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    ).withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
+    lists = pivot_lists(index.select("row", F.octet_length("unit").alias("width"), "seen"))
+    parts = stored(
+        lists.groupBy("width", "key").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts")).where("parts > 1"),
+        "list-parts",
+    )
+    cells = (
+        lists.join(parts, ["width", "key"], "left")
+        .withColumn("parts", F.coalesce("parts", F.lit(1)))
+        .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
+        .select("width", "key", "part", "row", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
+        .join(index.select("row", "copies", "unit", "seen"), "row")
+    )
 
     def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        _, pivot, first, second = key
+        _, pivots, first, second = key
         units = np.frombuffer(b"".join(cell["unit"]), float).reshape(len(cell), -1)
         seen = np.stack(cell["seen"].to_numpy()).astype(np.int64)
         part, rows, copies = cell["part"].to_numpy(), cell["row"].to_numpy(), cell["copies"].to_numpy()
         a, b = np.flatnonzero(part == first), np.flatnonzero(part == second)
         if not len(a) or not len(b):
             return pd.DataFrame({"row": [], "links": [], "near": []})
-        left, right = cell_pairs(units[a], units[b], seen[a], seen[b], pivot, cosine)
+        left, right = cell_pairs(units[a], units[b], seen[a], seen[b], np.asarray(pivots), cosine)
         left, right = a[left], b[right]
         once = rows[left] < rows[right] if first == second else slice(None)
         left, right = left[once], right[once]
@@ -177,7 +227,7 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         return pd.DataFrame({"row": rows[found], "links": links[found].astype(np.int64), "near": near[found]})
 
     found = stored(
-        cells.groupBy("width", "pivot", "first", "second").applyInPandas(compare, "row long, links long, near long"), "vector-links"
+        cells.groupBy("width", "key", "first", "second").applyInPandas(compare, "row long, links long, near long"), "vector-links"
     )
     components = connected_components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
     linked = (
