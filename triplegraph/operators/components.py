@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplegraph.session import written
+from triplegraph.session import temporary_tables, work_path, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,8 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     whatever the order of their ids, and end as stars around the smallest id.
     The least neighbours are written before they are joined: adaptive execution
     can then split the links of a hub.  Nothing but a count and a checksum
-    reaches the driver.
+    reaches the driver, and only the result's table stays.
     """
+    spark = links.sparkSession
+    path = work_path(spark, "components")
+    with temporary_tables(spark):
+        found = _stars(links)
+        found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def _stars(links: DataFrame) -> DataFrame:
     links = written(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )

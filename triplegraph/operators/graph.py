@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from triplegraph.operators.components import connected_components
 from triplegraph.operators.enrich import Enrichment, apply_enrichments
 from triplegraph.operators.subjects import DEFAULT_MAX_OBJECTS_PER_ROW, group_subjects
-from triplegraph.session import written
+from triplegraph.session import remove_table, written
 
 
 @dataclass(frozen=True)
@@ -227,12 +227,6 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _remove(spark, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
-
-
 def pagerank_until_converged(
     graph: Graph,
     reset_probability: float,
@@ -274,7 +268,7 @@ def pagerank_until_converged(
         path = f"{work_dir}/ranks-{block}"
         paired = _materialize(new.join(last.withColumnRenamed("rank", "old"), "id"), path)
         if previous is not None:
-            _remove(spark, previous)
+            remove_table(spark, previous)
         previous, done, block = path, done + steps, block + 1
         change = paired.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0] or 0.0
         ranks = paired.select("id", "rank")
