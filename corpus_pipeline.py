@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplegraph.llm.bpe_automaton import encode_documents
 from triplegraph.llm.exact_copies import drop_copies
-from triplegraph.llm.frames import read_table, stored
+from triplegraph.llm.frames import read_table
 from triplegraph.llm.mixing import take_mix
 from triplegraph.llm.near_copies import drop_near_copies
 from triplegraph.llm.quality import keep_good_texts
+from triplegraph.session import temporary_tables, work_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table of a tables folder."""
+    """All stages over the documents table of a tables folder.
+
+    The table of every stage stays; what a stage writes on the way goes with it.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = work_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
