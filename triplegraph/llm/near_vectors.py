@@ -44,6 +44,7 @@ NEAREST = 8
 SHARED = 3
 LONG_LIST = 512
 CELL_VECTORS = 2048
+BIN_ENTRIES = 8192
 
 # Pivots are less similar to each other than this.
 _APART = 0.7
@@ -115,6 +116,19 @@ def _joined(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         labels = near
 
 
+def _links(rows: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray, both_ways: bool):
+    """Linked rows of a cell, how many links each has, and the first row it hangs together with.
+
+    ``both_ways`` tells that every pair is given in both directions.
+    """
+    if both_ways:
+        once = rows[left] < rows[right]
+        left, right = left[once], right[once]
+    links = np.bincount(left, copies[right], len(rows)) + np.bincount(right, copies[left], len(rows))
+    linked = links > 0
+    return rows[linked], links[linked].astype(np.int64), rows[_joined(len(rows), left, right)][linked]
+
+
 def _pivots_by_length(vectors: DataFrame) -> dict[int, np.ndarray]:
     """The pivots for every length that vectors have."""
     length = F.size("embedding")
@@ -200,34 +214,41 @@ def near_vector_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         lists.groupBy("width", "key").agg(F.ceil(F.count(F.lit(1)) / CELL_VECTORS).cast("int").alias("parts")).where("parts > 1"),
         "list-parts",
     )
-    cells = (
+    cells = stored(
         lists.join(parts, ["width", "key"], "left")
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int"))
         .select("width", "key", "part", "row", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
         .withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")})
-        .join(index.select("row", "copies", "unit", "seen"), "row")
+        .withColumn("cell", F.concat_ws(",", F.col("key").cast("array<string>"), F.col("first").cast("string"), F.col("second").cast("string")))
+        .drop("other"),
+        "list-cells",
     )
-
-    def compare(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        _, pivots, first, second = key
-        units = np.frombuffer(b"".join(cell["unit"]), float).reshape(len(cell), -1)
-        seen = np.stack(cell["seen"].to_numpy()).astype(np.int64)
-        part, rows, copies = cell["part"].to_numpy(), cell["row"].to_numpy(), cell["copies"].to_numpy()
-        a, b = np.flatnonzero(part == first), np.flatnonzero(part == second)
-        if not len(a) or not len(b):
-            return pd.DataFrame({"row": [], "links": [], "near": []})
-        left, right = cell_pairs(units[a], units[b], seen[a], seen[b], np.asarray(pivots), cosine)
-        left, right = a[left], b[right]
-        once = rows[left] < rows[right] if first == second else slice(None)
-        left, right = left[once], right[once]
-        links = np.bincount(left, copies[right], len(cell)) + np.bincount(right, copies[left], len(cell))
-        near = rows[_joined(len(cell), left, right)]
-        found = links > 0
-        return pd.DataFrame({"row": rows[found], "links": links[found].astype(np.int64), "near": near[found]})
+    # Most cells are small, so many of them share a step of a task.
+    bins = cells.count() // BIN_ENTRIES + 1
+    binned = cells.withColumn("bin", F.pmod(F.xxhash64("cell"), F.lit(bins))).join(index.select("row", "copies", "unit", "seen"), "row")
+
+    def compare(listed: pd.DataFrame) -> pd.DataFrame:
+        units = np.frombuffer(b"".join(listed["unit"]), float).reshape(len(listed), -1)
+        seen = np.stack(listed["seen"].to_numpy()).astype(np.int64)
+        part, rows, copies, first, second = (listed[c].to_numpy() for c in ("part", "row", "copies", "first", "second"))
+        keys = listed["key"].to_numpy()
+        cell, _ = pd.factorize(listed["cell"])
+        order = np.argsort(cell, kind="stable")
+        found = [(rows[:0], rows[:0], rows[:0])]
+        for places in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            one = places[0]
+            a, b = np.flatnonzero(part[places] == first[one]), np.flatnonzero(part[places] == second[one])
+            if len(places) < 2 or not len(a) or not len(b):
+                continue
+            left, right = cell_pairs(units[places[a]], units[places[b]], seen[places[a]], seen[places[b]], np.asarray(keys[one]), cosine)
+            if len(left):
+                found.append(_links(rows[places], copies[places], a[left], b[right], first[one] == second[one]))
+        row, links, near = (np.concatenate(column) for column in zip(*found))
+        return pd.DataFrame({"row": row, "links": links, "near": near})
 
     found = stored(
-        cells.groupBy("width", "key", "first", "second").applyInPandas(compare, "row long, links long, near long"), "vector-links"
+        binned.groupBy("width", "bin").applyInPandas(compare, "row long, links long, near long"), "vector-links"
     )
     components = connected_components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
     linked = (
