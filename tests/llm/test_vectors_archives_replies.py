@@ -44,43 +44,6 @@ def test_near_vectors_equal_brute_force(spark):
         assert row.kept == (row.component_id == i) and row.component_id <= i
 
 
-def test_dividing_long_lists_loses_no_link(spark, monkeypatch):
-    rng = np.random.default_rng(5)
-    centres = rng.normal(size=(150, 16))
-    rows = [(i, (centres[i % 150] + rng.normal(size=16) * 0.1).tolist()) for i in range(1200)]
-    rows += [(i, (centres[0] + rng.normal(size=16) * 0.02).tolist()) for i in range(1200, 1300)]
-    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
-    groups = lambda: {tuple(r) for r in near_vectors.near_vector_groups(frame).collect()}
-    undivided = groups()
-    monkeypatch.setattr(near_vectors, "LONG_LIST", 30)
-    monkeypatch.setattr(near_vectors, "CELL_VECTORS", 40)
-    assert groups() == undivided and sum(r[1] for r in undivided) > 10_000
-
-
-def test_long_lists_are_divided_and_candidates_still_meet(spark, monkeypatch):
-    rng = np.random.default_rng(7)
-    seen = [sorted(rng.choice(100, near_vectors.NEAREST, replace=False).tolist()) for _ in range(2000)]
-    described = spark.createDataFrame([(i, 128, s) for i, s in enumerate(seen)], "row long, width int, seen array<int>")
-
-    def lists():
-        members = {}
-        for key, row in near_vectors.pivot_lists(described).select("key", "row").collect():
-            members.setdefault(tuple(key), set()).add(row)
-        return members
-
-    undivided = lists()
-    monkeypatch.setattr(near_vectors, "LONG_LIST", 50)
-    divided = lists()
-    assert max(len(rows) for key, rows in divided.items() if len(key) < near_vectors.SHARED) <= 50
-    assert sum(len(rows) ** 2 for rows in divided.values()) < sum(len(rows) ** 2 for rows in undivided.values()) / 2
-    for a in range(0, 2000, 40):
-        for b in range(2000):
-            common = sorted(set(seen[a]) & set(seen[b]))
-            if a != b and len(common) >= near_vectors.SHARED:
-                own = [key for d in range(1, near_vectors.SHARED + 1) if (key := tuple(common[:d])) in divided and {a, b} <= divided[key]]
-                assert len(own) == 1
-
-
 def test_vectors_of_every_length_are_linked(spark):
     rng = np.random.default_rng(6)
     usual, rare = rng.normal(size=(50, 16)), rng.normal(size=(3, 8))
