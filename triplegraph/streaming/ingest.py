@@ -8,6 +8,9 @@ after a restart replaces its own output instead of adding to it.
 Repeated lines are removed by ``(file_name, line_no)``.  The keys seen stay in
 the state without a time limit: a file may land days after the others, and no
 line of it may be lost.  The state lies in RocksDB, on disk.
+
+Every micro-batch opens and commits all state partitions, so batches are bounded
+by the bytes they read, not by files: many small files make one batch.
 """
 
 from __future__ import annotations
@@ -21,12 +24,15 @@ from triplegraph.operators.enrich import literal_triples
 from triplegraph.functions.terms import local_name
 from triplegraph.sources import ntriples, rdfxml
 
+# Bytes of files that one micro-batch reads (at least one file, however large).
+DEFAULT_BATCH_BYTES = 512 * 1024 * 1024
+
 
-def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, source_dir: str, max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Dump lines arriving as Parquet files, oldest file first."""
     return (
         spark.readStream.schema(NT_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(source_dir)
     )
 
@@ -53,11 +59,11 @@ def start_ntriples_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
     """Parse arriving lines into a positioned triples table; bad lines go to a
     quarantine table with their position and text."""
-    lines = distinct_lines(line_stream(spark, source_dir, max_files_per_trigger))
+    lines = distinct_lines(line_stream(spark, source_dir, max_bytes_per_trigger))
     statuses = lines.withColumn("status", ntriples.line_status_column())
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +83,7 @@ def start_in_degree_counts(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
     """Keep in-degree counts per IRI target current as lines arrive.
 
@@ -85,7 +91,7 @@ def start_in_degree_counts(
     changed, tagged with the batch id, and :func:`current_in_degrees` reads
     the newest row per id.
     """
-    lines = distinct_lines(line_stream(spark, source_dir, max_files_per_trigger))
+    lines = distinct_lines(line_stream(spark, source_dir, max_bytes_per_trigger))
     edges = ntriples.read_ntriples(lines, copies=False).where(F.col("uri").isNotNull())
     counts = edges.groupBy(F.col("uri").alias("id")).agg(F.count("*").alias("in_degree"))
 
@@ -110,7 +116,7 @@ def start_identifier_enrichment(
     table_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
     """Emit external facts for subjects newly matched against a static dump.
 
@@ -125,7 +131,7 @@ def start_identifier_enrichment(
         .distinct()
     )
     facts = external.withColumnRenamed("subject", "external_subject")
-    lines = line_stream(spark, source_dir, max_files_per_trigger)
+    lines = line_stream(spark, source_dir, max_bytes_per_trigger)
     subjects = ntriples.split_statements(lines, copies=False).select(
         "subject", local_name(F.col("subject")).alias("local_name")
     )
