@@ -38,3 +38,14 @@ def test_a_batch_reads_no_more_bytes_than_allowed(spark):
     files = [name for name in os.listdir(source.removeprefix("file:")) if name.endswith(".parquet")]
     assert len(_batches(table)) == len(files) >= 3
     assert [tuple(r) for r in ingest.current_in_degrees(spark, table).collect()] == [(BOB, 3)]
+
+
+def test_lines_of_many_small_files_are_ingested_in_one_batch(spark):
+    source, table, quarantine, checkpoint = (work_path(spark, n) for n in ("landing", "triples", "quarantine", "checkpoint"))
+    _land(spark, source, range(5))
+    spark.createDataFrame([("a.nt", 9, "no statement", None)], NT_LINES_SCHEMA).write.mode("append").parquet(source)
+    ingest.start_ntriples_ingest(spark, source, table, quarantine, checkpoint).awaitTermination()
+    assert _batches(table) == _batches(quarantine) == ["batch=0"]
+    found = ingest.read_table(spark, table, ingest.POSITIONED_DDL).select("line_no", "uri").collect()
+    assert sorted(map(tuple, found)) == [(n, BOB) for n in range(5)]
+    assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [9]
