@@ -49,3 +49,18 @@ def test_lines_of_many_small_files_are_ingested_in_one_batch(spark):
     found = ingest.read_table(spark, table, ingest.POSITIONED_DDL).select("line_no", "uri").collect()
     assert sorted(map(tuple, found)) == [(n, BOB) for n in range(5)]
     assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [9]
+
+
+def test_small_uploads_are_ingested_in_one_batch(spark):
+    source, table, quarantine, checkpoint = (work_path(spark, n) for n in ("uploads", "triples", "quarantine", "checkpoint"))
+    folder = source.removeprefix("file:")
+    os.makedirs(folder)
+    for n in range(4):
+        with open(f"{folder}/{n}.rdf", "w") as out:
+            out.write(
+                '<rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#" xmlns:e="http://example.org/">'
+                f'<rdf:Description rdf:about="{ALICE}"><e:age>{n // 2}</e:age></rdf:Description></rdf:RDF>'
+            )
+    ingest.start_rdfxml_ingest(spark, source, table, quarantine, checkpoint).awaitTermination()
+    assert _batches(table) == ["batch=0"]
+    assert sorted(r.value for r in ingest.read_table(spark, table, ingest.TRIPLES_DDL).collect()) == ["0", "1"]

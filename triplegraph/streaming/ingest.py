@@ -144,13 +144,13 @@ def start_identifier_enrichment(
     return _start(new, write, checkpoint, available_now)
 
 
-def document_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def document_stream(spark: SparkSession, source_dir: str, max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Uploaded documents arriving as files, read whole, oldest first."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .load(source_dir)
         .select("path", F.col("modificationTime").alias("modified_at"), "length", "content")
     )
@@ -163,7 +163,7 @@ def start_rdfxml_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = DEFAULT_BATCH_BYTES,
 ) -> StreamingQuery:
     """Add the triples of arriving RDF/XML documents to a duplicate-free table
     and quarantine documents that do not parse.
@@ -171,7 +171,7 @@ def start_rdfxml_ingest(
     The set of stored triples is streaming state: a triple already stored by
     an earlier batch is not written again.
     """
-    parsed = rdfxml.parse_documents(document_stream(spark, source_dir, max_files_per_trigger))
+    parsed = rdfxml.parse_documents(document_stream(spark, source_dir, max_bytes_per_trigger))
     keyed = parsed.where(F.col("subject").isNotNull() | ~F.col("parsed")).select(
         F.when(~F.col("parsed"), F.col("path")).alias("bad_path"),
         F.when(~F.col("parsed"), F.col("error")).alias("error"),
