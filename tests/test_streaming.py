@@ -64,3 +64,19 @@ def test_small_uploads_are_ingested_in_one_batch(spark):
     ingest.start_rdfxml_ingest(spark, source, table, quarantine, checkpoint).awaitTermination()
     assert _batches(table) == ["batch=0"]
     assert sorted(r.value for r in ingest.read_table(spark, table, ingest.TRIPLES_DDL).collect()) == ["0", "1"]
+
+
+def test_facts_of_a_subject_are_added_once(spark):
+    source, table, checkpoint = (work_path(spark, n) for n in ("landing", "enriched", "checkpoint"))
+    is_a = "http://example.org/is"
+    external = spark.createDataFrame(
+        [("http://x.org/1", is_a, None, "alice", "text", None), ("http://x.org/1", is_a, "http://x.org/2", None, None, None)],
+        ingest.TRIPLES_DDL,
+    )
+    for numbers in (range(4), range(4, 6)):
+        _land(spark, source, numbers)
+        ingest.start_identifier_enrichment(spark, source, external, table, checkpoint).awaitTermination()
+    assert _batches(table) == ["batch=0", "batch=1"]
+    found = ingest.read_table(spark, table, ingest.TRIPLES_DDL).collect()
+    assert {(r.subject, r.uri, r.value) for r in found} == {(ALICE, None, "alice"), (ALICE, "http://x.org/2", None)}
+    assert len(found) == 2

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triplegraph.model import DOCUMENTS_SCHEMA, NT_LINES_SCHEMA, TRIPLE_COLUMNS
 from triplegraph.operators.enrich import literal_triples
 from triplegraph.functions.terms import local_name
+from triplegraph.session import written
 from triplegraph.sources import ntriples, rdfxml
 
 # Bytes of files that one micro-batch reads (at least one file, however large).
@@ -122,13 +123,15 @@ def start_identifier_enrichment(
 
     Arriving subjects are matched to the dump's literal identifiers by local
     name; the matched pairs are the streaming state, so each pair is emitted
-    once whatever batches its subject's lines fall in.
+    once whatever batches its subject's lines fall in.  Identifiers are made
+    distinct once, not in every batch.
     """
-    identifiers = (
+    identifiers = written(
         literal_triples(external)
         .where(F.col("value").isNotNull())
         .select(F.col("subject").alias("external_subject"), F.col("value").alias("local_name"))
-        .distinct()
+        .distinct(),
+        "identifiers",
     )
     facts = external.withColumnRenamed("subject", "external_subject")
     lines = line_stream(spark, source_dir, max_bytes_per_trigger)
