@@ -36,6 +36,7 @@ def test_lines_are_dealt_by_their_number(spark, tables, monkeypatch):
     reports.split_statements,
     reports.largest_subjects,
     reports.approx_top_referenced,
+    reports.graph_edges,
 ])
 def test_reports_deal_lines_to_tasks_of_bounded_size(spark, tables, monkeypatch, capsys, report):
     monkeypatch.setattr(ntriples, "LINES_PER_TASK", 10)
