@@ -11,6 +11,19 @@ from triplegraph.sources import ntriples
 N_LINES = 300
 
 
+@pytest.fixture(scope="module", autouse=True)
+def settings(spark):
+    """Small shares raise the session's numbers of parts; other tests keep theirs."""
+    keys = [
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.minPartitionNum",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    ]
+    before = {key: spark.conf.get(key, None) for key in keys}
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="module")
 def tables(spark):
     """A dump of 300 lines, each of them twice."""
