@@ -33,6 +33,7 @@ def test_numbers_of_parts_are_only_raised(spark):
 
 @pytest.mark.parametrize("report", [
     reports.predicate_usage,
+    reports.type_links,
     reports.duplicate_statements,
 ])
 def test_rows_of_a_dump_are_shuffled_in_parts_of_bounded_size(spark, monkeypatch, capsys, report):
