@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from triplegraph.functions.terms import local_name
+from triplegraph.model import NT_LINES_SCHEMA
 from triplegraph.sinks.graph_store import render_ntriples, write_ntriples
 from triplegraph.sources import ntriples
 from triplegraph.sources.csv import read_csv_triples
@@ -137,3 +138,22 @@ def test_csv_dump_reads_by_position_with_doubled_quotes(spark, tmp_path):
         ("http://x/Q4", None, "007"),
         ("http://x/Q5", "http://e/r/A2", None),
     ])
+
+
+def test_stored_lines_give_the_same_statements_and_bad_lines(spark):
+    # Lines made up for the test, some of them damaged on purpose.
+    values = [
+        '<http://e.org/s> <http://e.org/p> "a\\u0000\\n\\"b\\""@en .',
+        "<http://e.org/s> <http://e.org/p> <http://e.org/o> .",
+        "<http://e.org/s> <http://e.org/p> _:b .",
+        "\x00<http://e.org/s>\x00<http://e.org/p>\x00<http://e.org/o>",
+        "\x00<http://e.org/s> <http://e.org/p> <http://e.org/o> .",
+        "no statement", "# comment", "", "_:b <http://e.org/p> <http://e.org/o> .",
+    ]
+    lines = spark.createDataFrame([("a.nt", n, v, None) for n, v in enumerate(values)], NT_LINES_SCHEMA)
+    stored = ntriples.matched_lines(lines).persist()
+    triples, bad = ntriples.matched_triples(stored), ntriples.unmatched_lines(stored)
+    assert sorted(triples.collect(), key=str) == sorted(ntriples.read_ntriples(lines).collect(), key=str)
+    assert sorted(bad.collect()) == sorted(ntriples.quarantine_bad_lines(lines).collect())
+    assert (triples.count(), bad.count()) == (3, 3)
+    stored.unpersist()

@@ -65,17 +65,14 @@ def start_ntriples_ingest(
     """Parse arriving lines into a positioned triples table; bad lines go to a
     quarantine table with their position and text."""
     lines = distinct_lines(line_stream(spark, source_dir, max_bytes_per_trigger))
-    statuses = lines.withColumn("status", ntriples.line_status_column())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        parsed = ntriples.read_ntriples(batch.where(F.col("status") == "parsed"), copies=False)
-        parsed.write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
-        bad = batch.where(F.col("status") == "bad").select(*ntriples.LINE_KEY, "value")
-        bad.write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
+        ntriples.matched_triples(batch).write.mode("overwrite").parquet(_batch_dir(table_path, batch_id))
+        ntriples.unmatched_lines(batch).write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
         batch.unpersist()
 
-    return _start(statuses, write, checkpoint, available_now)
+    return _start(ntriples.matched_lines(lines), write, checkpoint, available_now)
 
 
 def start_in_degree_counts(
