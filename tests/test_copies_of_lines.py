@@ -16,7 +16,8 @@ def settings(spark):
     """Small shares raise the session's numbers of parts; other tests keep theirs."""
     keys = [
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.files.minPartitionNum",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+        "spark.sql.sources.fileCompressionFactor",
     ]
     before = {key: spark.conf.get(key, None) for key in keys}
     yield

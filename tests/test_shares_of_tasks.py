@@ -4,17 +4,18 @@ import pytest
 
 from triplegraph.model import NT_LINES_SCHEMA
 from triplegraph.plans import reports
-from triplegraph.session import deal_finely, work_path
+from triplegraph.session import deal_finely, work_path, written
 from triplegraph.sources import ntriples
 
 SHUFFLES = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 READS = "spark.sql.files.minPartitionNum"
+SKEW = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 
 @pytest.fixture(autouse=True)
 def settings(spark):
     """The session's settings are as before after each test."""
-    keys = (SHUFFLES, READS, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    keys = (SHUFFLES, READS, "spark.sql.adaptive.advisoryPartitionSizeInBytes", SKEW, "spark.sql.sources.fileCompressionFactor")
     before = {key: spark.conf.get(key, None) for key in keys}
     for key in keys:
         spark.conf.unset(key)
@@ -31,6 +32,14 @@ def test_numbers_of_parts_are_only_raised(spark):
         assert (spark.conf.get(SHUFFLES), spark.conf.get(READS)) == ("90", "90")
 
 
+def test_large_tables_are_not_copied_to_every_task_and_hubs_are_split(spark, capsys):
+    ids = written(spark.range(400_000).selectExpr("concat('http://example.org/resources/', id) AS id"), "ids")
+    deal_finely(spark, 90)
+    assert spark.conf.get(SKEW) == spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    ids.join(spark.read.schema("id string").parquet(*ids.inputFiles()), "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("report", [
     reports.predicate_usage,
     reports.type_links,
