@@ -99,6 +99,19 @@ def test_pagerank_converges_to_the_fixed_point(spark, tmp_path):
         graph.pagerank_until_converged(g, 0.15, str(tmp_path / "short"), 1e-9, max_iter=3)
 
 
+def test_pagerank_of_a_small_cycle_needs_few_steps(spark, tmp_path):
+    # Nothing leaves these cycles, so plain steps come nearer by 0.85 each and take about 100.
+    links = [(0, 1), (1, 2), (2, 0), (0, 2)]
+    edges = spark.createDataFrame([(f"v{a}", f"v{b}") for a, b in links], "src string, dst string")
+    g = graph.Graph(edges.select(F.col("src").alias("id")).distinct(), edges)
+    got = {r.id: r.pagerank for r in graph.pagerank_until_converged(g, 0.15, str(tmp_path / "pr"), 1e-6, max_iter=20).collect()}
+    moves = np.zeros((3, 3))
+    for a, b in links:
+        moves[b, a] = 1 / sum(a == source for source, _ in links)
+    ranks = np.linalg.solve(np.eye(3) - 0.85 * moves, np.full(3, 0.15))
+    assert got == pytest.approx({f"v{i}": rank for i, rank in enumerate(ranks)}, rel=1e-6)
+
+
 def test_documents_of_hubs_and_lookalikes_have_their_own_keys(spark):
     hub = [("http://e/a", "http://e/p/has", f"http://e/m{i}", None, None, None) for i in range(40)]
     lookalikes = [(f"http://e/a#{i}", "http://e/p/has", "http://e/m", None, None, None) for i in range(4)]
